@@ -61,3 +61,177 @@ def epoch_context(engineered: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> Da
         "epoch_residual_mean",
         "epoch_residual_std",
     )
+
+
+def spoof_rate_by_key(valid: DataFrame, key: str = "PRN") -> DataFrame:
+    """Valid rows, spoofed rows and their share per key text (a null key joins the '0' row)."""
+    label = F.coalesce(F.col("spoofed"), F.lit(0))
+    return (
+        valid.groupBy(F.coalesce(F.col(key), F.lit("0")).alias(key))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(label == 1).alias("spoofed"))
+        .select(
+            key,
+            F.col("rows").cast("bigint").alias("rows"),
+            F.col("spoofed").cast("bigint").alias("spoofed"),
+            (F.col("spoofed") / F.col("rows")).alias("spoof_rate"),
+        )
+    )
+
+
+def timeline_by_minute(valid: DataFrame) -> DataFrame:
+    """Per session minute: valid rows, spoofed rows and distinct satellites with a spoofed row."""
+    label = F.coalesce(F.col("spoofed"), F.lit(0))
+    minute = F.floor(F.coalesce(F.col("time"), F.lit(0)) / 60).cast("bigint")
+    return (
+        valid.groupBy(minute.alias("minute"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("rows"),
+            F.count_if(label == 1).cast("bigint").alias("spoofed"),
+            F.count_distinct(F.when(label == 1, F.col("PRN"))).cast("bigint").alias("satellites_spoofed"),
+        )
+    )
+
+
+def top_by_magnitude(rows: DataFrame, value: str, k: int, id_column: str = "row_id") -> DataFrame:
+    """The k rows with the largest |value| (infinities largest), ties by id; ranked from 1.
+
+    ``orderBy(...).limit(k)`` plans as a per-partition top-k merged on one
+    task, so only k rows per partition move.
+    """
+    top = rows.orderBy(F.abs(F.col(value)).desc(), F.col(id_column).asc()).limit(k)
+    order = Window.orderBy(F.abs(F.col(value)).desc(), F.col(id_column).asc())
+    return top.select(F.row_number().over(order).cast("int").alias("rank"), *rows.columns)
+
+
+def _finite(c: Column) -> Column:
+    return F.when(~is_infinite(c) & ~F.isnan(c), c)
+
+
+def _unpivot_stats(wide: DataFrame, names: list[str], stats: list[str], id_cols: list[str]) -> DataFrame:
+    """Turn one row of per-feature columns ``<stat>__<i>`` into one row per feature."""
+    structs = [
+        F.struct(F.lit(n).alias("feature"), *[F.col(f"{s}__{i}").alias(s) for s in stats])
+        for i, n in enumerate(names)
+    ]
+    return wide.select(*id_cols, F.explode(F.array(*structs)).alias("_f")).select(*id_cols, "_f.*")
+
+
+def finite_moments(df: DataFrame, names: list[str], group: list[str] | None = None) -> DataFrame:
+    """Per feature (and group): finite-value count, mean and sample deviation, infinities left out."""
+    aggs = []
+    for i, n in enumerate(names):
+        x = _finite(F.col(n))
+        aggs += [F.count(x).alias(f"n__{i}"), F.avg(x).alias(f"mean__{i}"), F.stddev_samp(x).alias(f"std__{i}")]
+    group = group or []
+    wide = df.groupBy(*group).agg(*aggs) if group else df.agg(*aggs)
+    return _unpivot_stats(wide, names, ["n", "mean", "std"], group)
+
+
+def drift(train: DataFrame, test: DataFrame, names: list[str]) -> DataFrame:
+    """Train and test mean and deviation per feature and the standardised mean shift."""
+    a = finite_moments(train, names).select("feature", F.col("mean").alias("train_mean"), F.col("std").alias("train_std"))
+    b = finite_moments(test, names).select("feature", F.col("mean").alias("test_mean"), F.col("std").alias("test_std"))
+    joined = a.join(b, "feature", "full")
+    shift = F.when(
+        F.col("train_std").isNull() | (F.col("train_std") == 0), F.lit(None).cast("double")
+    ).otherwise((F.col("test_mean") - F.col("train_mean")) / F.col("train_std"))
+    return joined.select("feature", "train_mean", "train_std", "test_mean", "test_std", shift.alias("shift"))
+
+
+def means_by_class(engineered: DataFrame, names: list[str]) -> DataFrame:
+    moments = finite_moments(engineered, names, ["spoofed"])
+    return moments.select(
+        "feature", F.col("spoofed").cast("int").alias("spoofed"), F.col("n").cast("bigint").alias("rows"), "mean", "std"
+    )
+
+
+# Rank error allowed to the approximate percentiles (1 / accuracy of the sketch).
+PERCENTILE_ACCURACY = 10_000
+
+
+def approx_quantiles(df: DataFrame, names: list[str], qs: list[float], accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+    """Approximate percentiles of each feature's finite values (one mergeable sketch per feature).
+
+    Spark's ``percentile_approx`` returns actual values whose rank error is at
+    most n / accuracy; sketches merge map-side, so no value list is collected.
+    """
+    aggs = [
+        F.percentile_approx(_finite(F.col(n)), [float(q) for q in qs], accuracy).alias(f"v__{i}")
+        for i, n in enumerate(names)
+    ]
+    wide = df.agg(*aggs)
+    rows = [
+        F.struct(F.lit(n).alias("feature"), F.lit(float(q)).alias("q"), F.col(f"v__{i}")[j].alias("value"))
+        for i, n in enumerate(names)
+        for j, q in enumerate(qs)
+    ]
+    return wide.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+
+
+def grouped_approx_quantiles(
+    df: DataFrame, group: str, value: Column, qs: list[float], accuracy: int = PERCENTILE_ACCURACY
+) -> DataFrame:
+    """Per group: exact count n of finite values and their approximate percentiles as ``p<q*100>``."""
+    v = _finite(value)
+    wide = df.groupBy(group).agg(F.count(v).alias("n"), F.percentile_approx(v, [float(q) for q in qs], accuracy).alias("_qs"))
+    return wide.select(group, F.col("n").cast("bigint").alias("n"), *[F.col("_qs")[j].alias(f"q{j}") for j in range(len(qs))])
+
+
+def infinite_columns(engineered: DataFrame, id_column: str = "row_id") -> DataFrame:
+    """Double columns holding +/-infinity: how many rows and the smallest such row id."""
+    doubles = [f.name for f in engineered.schema.fields if f.dataType.typeName() == "double"]
+    aggs = []
+    for i, c in enumerate(doubles):
+        inf = is_infinite(F.col(c))
+        aggs += [F.count_if(inf).alias(f"n__{i}"), F.min(F.when(inf, F.col(id_column))).alias(f"first__{i}")]
+    wide = engineered.agg(*aggs)
+    long = _unpivot_stats(wide, doubles, ["n", "first"], [])
+    return long.where(F.col("n") > 0).select(
+        F.col("feature").alias("column_name"),
+        F.col("n").cast("bigint").alias("n_infinite"),
+        F.col("first").cast("bigint").alias("first_row_id"),
+    )
+
+
+def key_coverage(left: DataFrame, right: DataFrame, key: str = "PRN") -> DataFrame:
+    """Per key text in either table: row counts in each and whether both hold it."""
+    a = left.groupBy(key).agg(F.count(F.lit(1)).alias("train_rows"))
+    b = right.groupBy(key).agg(F.count(F.lit(1)).alias("test_rows"))
+    joined = a.join(b, key, "full")
+    train_rows = F.coalesce(F.col("train_rows"), F.lit(0)).cast("bigint")
+    test_rows = F.coalesce(F.col("test_rows"), F.lit(0)).cast("bigint")
+    return joined.select(
+        key, train_rows.alias("train_rows"), test_rows.alias("test_rows"), ((train_rows > 0) & (test_rows > 0)).alias("in_both")
+    )
+
+
+def spoof_episodes(valid: DataFrame, bucket_width: float | None = None) -> DataFrame:
+    """Maximal runs of consecutive spoofed rows in each satellite's series.
+
+    Gaps and islands without a per-satellite sort task: every series row gets
+    its position in the global (PRN, RX_time, row_id) order, spoofed rows also
+    get their position among spoofed rows; within one run the two positions
+    differ by a constant, which then keys a grouped aggregation.
+    """
+    from spoofscan.operators.timeseries import DEFAULT_BUCKET_WIDTH, dense_order_ids, time_bucket
+
+    width = DEFAULT_BUCKET_WIDTH if bucket_width is None else bucket_width
+    order = ["RX_time", "row_id"]
+    series = valid.where(F.col("PRN").isNotNull()).select(
+        "row_id", "PRN", "RX_time", F.coalesce(F.col("spoofed"), F.lit(0)).alias("_y")
+    )
+    positioned = dense_order_ids(series, "PRN", order, time_bucket(F.col("RX_time"), width), "_pos")
+    spoofed = positioned.where(F.col("_y") == 1)
+    runs = dense_order_ids(spoofed, "PRN", order, time_bucket(F.col("RX_time"), width), "_sid")
+    first = F.min(F.struct("RX_time", "row_id"))
+    last = F.max(F.struct("RX_time", "row_id"))
+    episodes = runs.groupBy("PRN", (F.col("_pos") - F.col("_sid")).alias("_run")).agg(
+        first.alias("_first"), last.alias("_last"), F.count(F.lit(1)).alias("rows")
+    )
+    return episodes.select(
+        "PRN",
+        F.col("_first.row_id").alias("first_row_id"),
+        F.col("_first.RX_time").alias("start_rx_time"),
+        F.col("_last.RX_time").alias("end_rx_time"),
+        F.col("rows").cast("bigint").alias("rows"),
+    )

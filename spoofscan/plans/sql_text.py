@@ -35,12 +35,12 @@ def coerced_select(table: str, extra: list[str]) -> str:
     return f"SELECT {', '.join(cols)} FROM {table}"
 
 
-def valid_cte(table: str = "rx_obs", extra: list[str] | None = None) -> str:
-    """CTEs ``r`` (read rows) and ``v`` (valid rows)."""
+def valid_cte(table: str = "rx_obs", extra: list[str] | None = None, suffix: str = "") -> str:
+    """CTEs ``r<suffix>`` (read rows) and ``v<suffix>`` (valid rows)."""
     extra = ["spoofed"] if extra is None else extra
     return (
-        f"r AS ({coerced_select(table, extra)}), "
-        "v AS (SELECT * FROM r WHERE CN0 > 0 AND Pseudorange_m <> 0)"
+        f"r{suffix} AS ({coerced_select(table, extra)}), "
+        f"v{suffix} AS (SELECT * FROM r{suffix} WHERE CN0 > 0 AND Pseudorange_m <> 0)"
     )
 
 
@@ -56,8 +56,13 @@ def fill_sql(x: str) -> str:
 
 
 def engineered_cte(table: str = "rx_obs", labelled: bool = True, name: str = "e") -> str:
-    """CTEs ending in ``name``: the engineered feature table of a raw table."""
+    """CTEs ending in ``name``: the engineered feature table of a raw table.
+
+    Helper CTEs are suffixed with ``name`` unless it is ``e``, so that two
+    engineered tables can share one WITH clause.
+    """
     label = ["spoofed"] if labelled else []
+    suffix = "" if name == "e" else f"_{name}"
     s = "(PARTITION BY PRN ORDER BY RX_time, row_id)"
 
     def lag(c: str) -> str:
@@ -67,13 +72,13 @@ def engineered_cte(table: str = "rx_obs", labelled: bool = True, name: str = "e"
         return f"CASE WHEN PRN IS NOT NULL THEN {fn}({c}) OVER (PARTITION BY PRN) END"
 
     w = (
-        "w AS (SELECT *, "
+        f"w{suffix} AS (SELECT *, "
         f"{lag('Pseudorange_m')} AS p_pr, {lag('RX_time')} AS p_rx, "
         f"{lag('Carrier_Doppler_hz')} AS p_dop, {lag('Carrier_phase')} AS p_ph, "
         f"{grp('avg', 'CN0')} AS m_cn0, {grp('stddev_samp', 'CN0')} AS s_cn0, "
         f"{grp('avg', 'Carrier_Doppler_hz')} AS m_dop, {grp('stddev_samp', 'Carrier_Doppler_hz')} AS s_dop, "
         f"{grp('avg', 'Pseudorange_m')} AS m_pr, {grp('stddev_samp', 'Pseudorange_m')} AS s_pr "
-        "FROM v)"
+        f"FROM v{suffix})"
     )
     rate = (
         "(CASE WHEN p_rx IS NULL THEN NULL WHEN RX_time - p_rx = 0 THEN 0e0 ELSE "
@@ -106,4 +111,4 @@ def engineered_cte(table: str = "rx_obs", labelled: bool = True, name: str = "e"
     if labelled:
         base.append("coalesce(spoofed, 0) AS spoofed")
     cols = base + [f"{fill_sql(x)} AS {n}" for n, x in feats]
-    return f"{valid_cte(table, label)}, {w}, {name} AS (SELECT {', '.join(cols)} FROM w)"
+    return f"{valid_cte(table, label, suffix)}, {w}, {name} AS (SELECT {', '.join(cols)} FROM w{suffix})"
