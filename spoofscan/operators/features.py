@@ -189,31 +189,73 @@ def engineer_features(
     require_columns(raw, REQUIRED_RAW_COLUMNS, "raw observations")
     input_columns = raw.columns
     valid = valid_observations(raw)
-    staged = with_statistics(with_previous(valid, bucket_width), broadcast_limit)
-    return finish_features(staged, input_columns)
+    rows = row_features(with_previous(valid, bucket_width), input_columns)
+    from spoofscan.operators.timeseries import series_statistics
+
+    return attach_statistics(rows, series_statistics(valid, KEY, STAT_COLUMNS), input_columns, broadcast_limit)
 
 
-def finish_features(staged: DataFrame, input_columns: list[str]) -> DataFrame:
-    """Compute and fill the 19 features from rows carrying prev_* and series statistics."""
+# Features that depend only on a row and its predecessor in the series.
+ROW_FEATURES = [
+    "correlator_diff",
+    "correlator_ratio",
+    "prompt_balance",
+    "PC_magnitude",
+    "pseudo_delta",
+    "time_delta",
+    "pseudo_rate",
+    "doppler_velocity",
+    "residual_PD",
+    "doppler_delta",
+    "phase_jump",
+    "clock_error",
+]
+
+# Column keeping the unfilled series key next to the filled PRN.
+SERIES = "_series"
+
+
+def row_features(with_prev: DataFrame, input_columns: list[str]) -> DataFrame:
+    """Filled input columns, the row-level features (filled) and the unfilled series key.
+
+    ``with_prev`` carries the prev_* columns of ``with_previous``.
+    """
     steps = step_columns()
     dv = doppler_velocity_column()
     derived = dict(correlator_columns())
     derived.update(steps)
     derived["doppler_velocity"] = dv
     derived["residual_PD"] = steps["pseudo_rate"] + dv
-    derived["cn0_zscore"] = cn0_zscore_column()
     derived["clock_error"] = clock_error_column()
-    for c in STAT_COLUMNS:
-        derived[f"{c}_prn_mean"] = F.col(f"{c}_prn_mean")
-        derived[f"{c}_prn_std"] = F.col(f"{c}_prn_std")
-
-    types = {f.name: f.dataType for f in staged.schema.fields}
+    types = {f.name: f.dataType for f in with_prev.schema.fields}
     passthrough = [
         (F.col(c) if c in MEASUREMENT_COLUMNS else fill_value(F.col(c), types[c])).alias(c)
         for c in input_columns
     ]
-    features = [zero_if_undefined(derived[n]).alias(n) for n in FEATURE_COLUMNS]
-    return staged.select(*passthrough, *features)
+    return with_prev.select(
+        *passthrough,
+        *[zero_if_undefined(derived[n]).alias(n) for n in ROW_FEATURES],
+        F.col(KEY).alias(SERIES),
+    )
+
+
+def attach_statistics(rows: DataFrame, stats: DataFrame, input_columns: list[str], limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """Join per-series mean and sample deviation onto row features and finish the 19 features.
+
+    ``stats`` has PRN and ``<c>_prn_mean`` / ``<c>_prn_std`` for CN0, Doppler
+    and range (a null deviation for one-row series).  The join is a
+    size-checked broadcast on the unfilled series key.
+    """
+    from spoofscan.operators.timeseries import join_small_by_key
+
+    keyed = stats.withColumnRenamed(KEY, SERIES)
+    joined = join_small_by_key(rows, keyed, SERIES, limit)
+    derived = {n: F.col(n) for n in ROW_FEATURES}
+    derived["cn0_zscore"] = zero_if_undefined(cn0_zscore_column())
+    for c in STAT_COLUMNS:
+        derived[f"{c}_prn_mean"] = zero_if_undefined(F.col(f"{c}_prn_mean"))
+        derived[f"{c}_prn_std"] = zero_if_undefined(F.col(f"{c}_prn_std"))
+    return joined.select(*input_columns, *[derived[n].alias(n) for n in FEATURE_COLUMNS])
 
 
 def model_feature_names(engineered_columns: list[str]) -> list[str]:

@@ -153,81 +153,46 @@ def spoof_counts_by_minute(stream: DataFrame, target: str, checkpoint: str, late
     return _writer(counts, checkpoint).outputMode("update").foreachBatch(write).start()
 
 
-# --- range-Doppler residual, corrected for late rows --------------------------------------------
+# --- the engineered table and the range-Doppler residual ---------------------------------------------
 
 
-RESIDUAL_STATE_COLUMNS = ["row_id", "PRN", "RX_time", "Pseudorange_m", "Carrier_Doppler_hz", "Carrier_phase"]
-SERIES_VALUES = ["Pseudorange_m", "Carrier_Doppler_hz", "Carrier_phase"]
+def feature_store_upserts(stream: DataFrame, store: FeatureStore, checkpoint: str) -> StreamingQuery:
+    """Merge every micro-batch into a ``FeatureStore``; the store's version is the batch id.
 
-
-def range_doppler_upserts(
-    stream: DataFrame, target: str, checkpoint: str, bucket_width: float = DEFAULT_BUCKET_WIDTH, limit: int = BROADCAST_KEY_LIMIT
-) -> StreamingQuery:
-    """Keep (row_id -> pseudo_rate, doppler_velocity, residual_PD) current as rows arrive.
-
-    Per batch, for each satellite with new rows only the rows from its
-    earliest new row onward are recomputed, together with the one stored row
-    just before it; a late row thereby also corrects the row after it.  The
-    stored valid rows (state) and the target table commit together.
+    A replayed batch id that is already committed is skipped, one that is not
+    rewrites its own version folders, so no row is lost or counted twice.  A
+    late row recomputes the rows after it in its satellite's series; whole-series
+    statistics merge the batch's moments.
     """
-    table = VersionedTable(stream.sparkSession, target)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if table.committed(batch_id):
+        version = store.version()
+        if version is not None and version >= batch_id:
             return
-        spark = batch.sparkSession
-        new = cleaning.valid_observations(batch).select(*RESIDUAL_STATE_COLUMNS).persist()
-        state = table.read("state")
-        current = table.read()
-        if state is None:
-            recompute, scope = new, new.select("row_id")
+        if version is None:
+            store.initialise(batch, version=batch_id)
         else:
-            order = F.struct("RX_time", "row_id")
-            starts = new.where(F.col("PRN").isNotNull()).groupBy("PRN").agg(F.min(order).alias("_start")).persist()
-            small = starts.count() <= limit
-            keys = F.broadcast(starts) if small else starts
-            touched = state.join(keys, "PRN")
-            tail = touched.where(order >= F.col("_start")).select(*RESIDUAL_STATE_COLUMNS)
-            before = touched.where(order < F.col("_start")).groupBy("PRN").agg(
-                F.max(F.struct("RX_time", "row_id", *SERIES_VALUES)).alias("_p")
-            )
-            anchors = before.select("PRN", "_p.*").select(*RESIDUAL_STATE_COLUMNS)
-            recompute = tail.unionByName(new).unionByName(anchors)
-            scope = tail.select("row_id").unionByName(new.select("row_id"))
-        rows = features.range_doppler(recompute, bucket_width).join(scope, "row_id", "left_semi")
-        rows = rows.persist()
-        merged = rows if current is None else current.join(rows.select("row_id"), "row_id", "left_anti").unionByName(rows)
-        new_state = new if state is None else state.unionByName(new)
-        table.commit(batch_id, {"data": merged, "state": new_state})
-        rows.unpersist()
-        new.unpersist()
+            store.merge(batch, version=batch_id)
 
     return _writer(stream, checkpoint).foreachBatch(write).start()
 
 
-# --- the full engineered table -------------------------------------------------------------------
-
-
 def engineered_upserts(stream: DataFrame, store_root: str, checkpoint: str, limit: int = BROADCAST_KEY_LIMIT) -> StreamingQuery:
-    """Keep the engineered feature table equal to a full recompute over all arrived rows.
+    """Keep the full engineered table current; read it with ``FeatureStore(...).engineered()``."""
+    return feature_store_upserts(stream, FeatureStore(stream.sparkSession, store_root, limit=limit), checkpoint)
 
-    Whole-series statistics change with every new row, so each batch
-    recomputes the satellites it touches (``FeatureStore.merge``); other
-    satellites keep their rows.  The store's version number is the batch id.
-    """
-    spark = stream.sparkSession
-    store = FeatureStore(spark, store_root)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        version = store.version()
-        if version is not None and version >= batch_id:
-            return
-        if version is None:
-            store.initialise(batch, version=batch_id)
-        else:
-            store.merge(batch, limit, version=batch_id)
+def range_doppler_upserts(
+    stream: DataFrame, target: str, checkpoint: str, bucket_width: float = DEFAULT_BUCKET_WIDTH, limit: int = BROADCAST_KEY_LIMIT
+) -> StreamingQuery:
+    """Keep (row_id -> pseudo_rate, doppler_velocity, residual_PD) current; read it with ``read_residuals``."""
+    store = FeatureStore(stream.sparkSession, target, bucket_width, limit)
+    return feature_store_upserts(stream, store, checkpoint)
 
-    return _writer(stream, checkpoint).foreachBatch(write).start()
+
+def read_residuals(spark: SparkSession, target: str) -> DataFrame:
+    rows = FeatureStore(spark, target).rows()
+    return rows.select("row_id", "PRN", "RX_time", "pseudo_rate", "doppler_velocity", "residual_PD")
 
 
 # --- scoring ------------------------------------------------------------------------------------------

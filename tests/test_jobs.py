@@ -64,7 +64,7 @@ def test_store_merge_equals_full_recompute(spark, data_root, folder):
     store = jobs.FeatureStore(spark, os.path.join(scratch(), "store"))
     early = F.coalesce(F.col("time"), F.lit(0)) < 9000
     store.initialise(raw.where(early))
-    store.merge(raw.where(~early & (F.col("row_id") % 2 == 0)))
-    store.merge(raw.where(~early & (F.col("row_id") % 2 == 1)))
+    store.merge(raw.where(~early & (F.col("time") < 15000)))
+    store.merge(raw.where(~early & ~(F.col("time") < 15000)))
     assert store.version() == 2
     assert_same(store.engineered(), engineer_features(raw).toPandas())

@@ -101,7 +101,7 @@ def test_residual_upserts(spark, raw, pieces):
     source, target, checkpoint, _ = folders()
     arrive(raw, source, pieces)
     sj.run(sj.range_doppler_upserts(sj.read_stream(spark, source, raw.schema, 1), target, checkpoint))
-    assert_same(VersionedTable(spark, target).read(), features.range_doppler(cleaning.valid_observations(raw)).toPandas())
+    assert_same(sj.read_residuals(spark, target), features.range_doppler(cleaning.valid_observations(raw)).toPandas())
 
 
 def test_engineered_upserts(spark, raw):
