@@ -205,27 +205,34 @@ def key_coverage(left: DataFrame, right: DataFrame, key: str = "PRN") -> DataFra
     )
 
 
-def spoof_episodes(valid: DataFrame, bucket_width: float | None = None) -> DataFrame:
-    """Maximal runs of consecutive spoofed rows in each satellite's series.
-
-    Gaps and islands without a per-satellite sort task: every series row gets
-    its position in the global (PRN, RX_time, row_id) order, spoofed rows also
-    get their position among spoofed rows; within one run the two positions
-    differ by a constant, which then keys a grouped aggregation.
+def episode_runs(series: DataFrame, bucket_width: float | None = None) -> DataFrame:
+    """Spoofed rows of keyed series, each tagged with ``_run``, an id shared by its episode.
+
+    ``series`` holds row_id, PRN (non-null), RX_time and ``_y`` (the 0/1 label)
+    plus any other columns.  Gaps and islands without a per-satellite sort
+    task: every row gets its position in the global (PRN, RX_time, row_id)
+    order, spoofed rows also their position among spoofed rows; within one run
+    the two positions differ by a constant.
     """
     from spoofscan.operators.timeseries import DEFAULT_BUCKET_WIDTH, dense_order_ids, time_bucket
 
     width = DEFAULT_BUCKET_WIDTH if bucket_width is None else bucket_width
     order = ["RX_time", "row_id"]
-    series = valid.where(F.col("PRN").isNotNull()).select(
-        "row_id", "PRN", "RX_time", F.coalesce(F.col("spoofed"), F.lit(0)).alias("_y")
-    )
     positioned = dense_order_ids(series, "PRN", order, time_bucket(F.col("RX_time"), width), "_pos")
     spoofed = positioned.where(F.col("_y") == 1)
     runs = dense_order_ids(spoofed, "PRN", order, time_bucket(F.col("RX_time"), width), "_sid")
+    return runs.withColumn("_run", F.col("_pos") - F.col("_sid")).drop("_pos", "_sid")
+
+
+def spoof_episodes(valid: DataFrame, bucket_width: float | None = None) -> DataFrame:
+    """Maximal runs of consecutive spoofed rows in each satellite's series:
+    first row, start and end receiver time, length."""
+    series = valid.where(F.col("PRN").isNotNull()).select(
+        "row_id", "PRN", "RX_time", F.coalesce(F.col("spoofed"), F.lit(0)).alias("_y")
+    )
     first = F.min(F.struct("RX_time", "row_id"))
     last = F.max(F.struct("RX_time", "row_id"))
-    episodes = runs.groupBy("PRN", (F.col("_pos") - F.col("_sid")).alias("_run")).agg(
+    episodes = episode_runs(series, bucket_width).groupBy("PRN", "_run").agg(
         first.alias("_first"), last.alias("_last"), F.count(F.lit(1)).alias("rows")
     )
     return episodes.select(
@@ -235,3 +242,38 @@ def spoof_episodes(valid: DataFrame, bucket_width: float | None = None) -> DataF
         F.col("_last.RX_time").alias("end_rx_time"),
         F.col("rows").cast("bigint").alias("rows"),
     )
+
+
+def episode_signatures(engineered: DataFrame, bucket_width: float | None = None, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """What each attack episode did to the signal, against the satellite's authentic rows.
+
+    Per episode: rows; mean and largest finite |residual_PD|; cn0_rise, the
+    episode's mean CN0 minus the satellite's authentic mean; clock_shift, the
+    same for clock_error (null when the satellite has no authentic row).
+    Rows of the missing satellite id ('0') form no episodes.
+    """
+    series = engineered.where(F.col("PRN") != "0").select(
+        "row_id", "PRN", "RX_time", F.col("spoofed").alias("_y"), "residual_PD", "CN0", "clock_error"
+    )
+    magnitude = _finite(F.abs(F.col("residual_PD")))
+    episodes = episode_runs(series, bucket_width).groupBy("PRN", "_run").agg(
+        F.min(F.struct("RX_time", "row_id")).alias("_first"),
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(magnitude).alias("mean_abs_residual"),
+        F.max(magnitude).alias("max_abs_residual"),
+        F.avg("CN0").alias("_cn0"),
+        F.avg("clock_error").alias("_clock"),
+    )
+    baseline = series.where(F.col("_y") == 0).groupBy("PRN").agg(
+        F.avg("CN0").alias("_cn0_authentic"), F.avg("clock_error").alias("_clock_authentic")
+    )
+    joined = join_small_by_key(episodes, baseline, "PRN", limit)
+    return joined.select(
+        "PRN",
+        F.col("_first.row_id").alias("first_row_id"),
+        F.col("rows").cast("bigint").alias("rows"),
+        "mean_abs_residual",
+        "max_abs_residual",
+        (F.col("_cn0") - F.col("_cn0_authentic")).alias("cn0_rise"),
+        (F.col("_clock") - F.col("_clock_authentic")).alias("clock_shift"),
+    )
