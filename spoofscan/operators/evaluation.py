@@ -128,25 +128,30 @@ def per_key_errors(scores: DataFrame, key: str = "PRN", t: float = DEFAULT_THRES
     )
 
 
-def threshold_sweep(scores: DataFrame, grid: list[float] | None = None) -> DataFrame:
+def threshold_sweep(scores: DataFrame, grid: list[float] | None = None, group: list[str] | None = None) -> DataFrame:
     """Confusion counts and weighted F1 at every grid threshold, in one pass over the scores.
 
     ``reached`` counts the grid thresholds at or below a row's score (one
-    codegen expression of comparisons).  Rows are histogrammed by (label,
-    reached); a row is flagged at threshold k exactly when k < reached.
+    codegen expression of comparisons).  Rows are histogrammed by (group,
+    label, reached) with map-side partial counts; a row is flagged at
+    threshold k exactly when k < reached.  With ``group`` the sweep is repeated
+    for every group value (groups without rows are absent).
     """
     grid = threshold_grid() if grid is None else grid
+    group = group or []
     p = F.col("p")
     reached = sum((p >= F.lit(t)).cast("int") for t in grid)
-    hist = scores.groupBy(_label().alias("y"), reached.alias("reached")).agg(F.count(F.lit(1)).alias("n"))
-    # One empty cell so that every threshold appears even for an empty input.
-    seed = scores.sparkSession.range(1).select(F.lit(0).alias("y"), F.lit(0).alias("reached"), F.lit(0).cast("bigint").alias("n"))
-    cells = hist.unionByName(seed).select(
-        "y", "reached", "n", F.explode(F.sequence(F.lit(0), F.lit(len(grid) - 1))).alias("k")
-    )
+    hist = scores.groupBy(*group, _label().alias("y"), reached.alias("reached")).agg(F.count(F.lit(1)).alias("n"))
+    if not group:
+        # One empty cell so that every threshold appears even for an empty input.
+        seed = scores.sparkSession.range(1).select(
+            F.lit(0).alias("y"), F.lit(0).alias("reached"), F.lit(0).cast("bigint").alias("n")
+        )
+        hist = hist.unionByName(seed)
+    cells = hist.select(*group, "y", "reached", "n", F.explode(F.sequence(F.lit(0), F.lit(len(grid) - 1))).alias("k"))
     hit = F.col("k") < F.col("reached")
     y = F.col("y")
-    counts = cells.groupBy("k").agg(
+    counts = cells.groupBy(*group, "k").agg(
         F.sum(F.when((y == 0) & ~hit, F.col("n")).otherwise(0)).alias("tn"),
         F.sum(F.when((y == 0) & hit, F.col("n")).otherwise(0)).alias("fp"),
         F.sum(F.when((y == 1) & ~hit, F.col("n")).otherwise(0)).alias("fn"),
@@ -155,6 +160,7 @@ def threshold_sweep(scores: DataFrame, grid: list[float] | None = None) -> DataF
     thresholds = F.array(*[F.lit(float(t)) for t in grid])
     f1 = f1_columns(F.col("tn"), F.col("fp"), F.col("fn"), F.col("tp"))
     return counts.select(
+        *group,
         F.col("k").cast("int").alias("k"),
         F.element_at(thresholds, F.col("k") + 1).alias("threshold"),
         *[F.col(c).cast("bigint").alias(c) for c in ["tn", "fp", "fn", "tp"]],

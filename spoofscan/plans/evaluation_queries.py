@@ -89,6 +89,24 @@ sw AS (SELECT k, threshold, tn, fp, fn, tp, {_f1_sql()['weighted']} AS weighted_
 THRESHOLD_SWEEP_SQL = f"WITH {_SWEEP_CTE} SELECT * FROM sw"
 
 
+def threshold_sweep_by_satellite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 60-threshold sweep for each PRN text of the held-out rows, to see whether
+    one threshold serves every satellite."""
+    return ev.threshold_sweep(holdout_scores(spark, data_dir), group=["PRN"])
+
+
+THRESHOLD_SWEEP_BY_SATELLITE_SQL = f"""
+WITH g AS (SELECT k::INTEGER AS k, 0.01e0 + k * 0.01e0 AS threshold FROM range(60) t(k)),
+c AS (SELECT s.PRN, g.k, g.threshold,
+             count(*) FILTER (WHERE s.spoofed = 0 AND NOT s.p >= g.threshold)::BIGINT AS tn,
+             count(*) FILTER (WHERE s.spoofed = 0 AND s.p >= g.threshold)::BIGINT AS fp,
+             count(*) FILTER (WHERE s.spoofed = 1 AND NOT s.p >= g.threshold)::BIGINT AS fn,
+             count(*) FILTER (WHERE s.spoofed = 1 AND s.p >= g.threshold)::BIGINT AS tp
+      FROM holdout_scores s, g GROUP BY s.PRN, g.k, g.threshold)
+SELECT PRN, k, threshold, tn, fp, fn, tp, {_f1_sql()['weighted']} AS weighted_f1 FROM c
+"""
+
+
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid threshold with the highest weighted F1, lowest on ties (0.5 when all are 0)."""
     return ev.best_threshold(ev.threshold_sweep(holdout_scores(spark, data_dir)))
