@@ -16,12 +16,12 @@ ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
 
 
 def shuffle_partitions_for(input_bytes: int, cores: int, target_bytes: int = ADVISORY_PARTITION_BYTES) -> int:
-    """Initial shuffle partitions: enough for ``target_bytes`` each, at least two waves of cores.
+    """Initial shuffle partitions: enough for ``target_bytes`` each, at least one per core.
 
-    Adaptive execution coalesces small partitions afterwards, so erring high is
-    cheap while erring low makes tasks spill.
+    Adaptive execution coalesces small partitions afterwards, so erring high
+    costs little while erring low makes tasks spill.
     """
-    return max(2 * cores, math.ceil(input_bytes / target_bytes))
+    return max(cores, math.ceil(input_bytes / target_bytes))
 
 
 def configure(builder: SparkSession.Builder, shuffle_partitions: int) -> SparkSession.Builder:

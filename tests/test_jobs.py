@@ -68,3 +68,20 @@ def test_store_merge_equals_full_recompute(spark, data_root, folder):
     store.merge(raw.where(~early & ~(F.col("time") < 15000)))
     assert store.version() == 2
     assert_same(store.engineered(), engineer_features(raw).toPandas())
+
+
+def test_store_ignores_partial_versions_and_replays(spark, data_root):
+    """A stop halfway through writing a version leaves readers on the last committed
+    version; the replayed merge replaces the partial files, and a second replay of a
+    committed version changes nothing."""
+    raw = fq.raw_train(spark, os.path.join(data_root, "odd"))
+    store = jobs.FeatureStore(spark, os.path.join(scratch(), "store"))
+    early = F.coalesce(F.col("time"), F.lit(0)) < 12000
+    store.initialise(raw.where(early))
+    # Made-up leftovers of an interrupted attempt at version 1: rows with wrong values.
+    store.rows().withColumn("residual_PD", F.lit(1e9)).write.mode("overwrite").parquet(os.path.join(store.root, "rows", "version=1"))
+    assert_same(store.engineered(), engineer_features(raw.where(early)).toPandas())
+    store.merge(raw.where(~early), version=1)
+    store.merge(raw.where(~early), version=1)
+    assert store.version() == 1
+    assert_same(store.engineered(), engineer_features(raw).toPandas())
