@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The scoring threshold the original detector shipped with.
+# Default decision threshold where none is tuned or given.
 DEFAULT_THRESHOLD = 0.18
 
 # Threshold chosen when every candidate scores a weighted F1 of 0.

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from spoofscan.functions.numbers import MEASUREMENT_COLUMNS
 from spoofscan.sources.tables import with_file_order_ids
 
-# Cell texts treated as missing values (the default set of the pandas CSV reader).
+# Cell texts treated as missing values: the default missing-value tokens of the
+# pandas CSV reader.
 MISSING_TOKENS = [
     "",
     "#N/A",
