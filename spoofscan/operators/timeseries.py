@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 # Width of the time buckets that split a series, in units of the order column.
 DEFAULT_BUCKET_WIDTH = 60.0
 
-# Largest per-key summary table joined back by broadcast; beyond it the join
-# shuffles and adaptive execution splits skewed partitions.
-BROADCAST_KEY_LIMIT = 1_000_000
+# Largest per-key summary table (rows) joined back by broadcast, about 10 MB
+# of summaries; beyond it the join shuffles and adaptive execution splits
+# skewed partitions.
+BROADCAST_KEY_LIMIT = 100_000
 
 
 def time_bucket(order_value: Column, width: float) -> Column:
