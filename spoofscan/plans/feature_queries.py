@@ -14,7 +14,7 @@ from spoofscan.functions.numbers import MEASUREMENT_COLUMNS
 from spoofscan.operators import cleaning, features, reports
 from spoofscan.operators.timeseries import DEFAULT_BUCKET_WIDTH, dense_order_ids, time_bucket
 from spoofscan.plans.sql_text import coerced_select, engineered_cte, valid_cte
-from spoofscan.sources.tables import read_table
+from spoofscan.sources.tables import fresh_work_dir, read_table
 
 TRAIN_TABLE = "rx_obs"
 TEST_TABLE = "rx_obs_test"
@@ -107,8 +107,11 @@ def validate_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_unparsable_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every present but unreadable measurement value of rx_obs, with its row_id and column."""
-    return cleaning.quarantine_unparsable(raw_train(spark, data_dir))
+    """Every present but unreadable measurement value of rx_obs, with its row_id and column,
+    written as a quarantine table (the cleaned rows carry such values as 0)."""
+    path = fresh_work_dir(spark, "quarantine")
+    cleaning.quarantine_unparsable(raw_train(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _quarantine_sql() -> str:

@@ -9,6 +9,7 @@ starts the same queries with a processing-time trigger instead.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,7 +125,10 @@ def spoof_counts_by_minute(stream: DataFrame, target: str, checkpoint: str, late
 
     The event time is the session second ``time``; the watermark lets rows
     up to ``lateness`` seconds behind the newest event time still count.
-    Updated minutes are upserted into the table every batch.
+    The table keeps two parts: ``data``, every minute's current counts
+    (upserted each batch), and ``emitted``, the minutes whose end the newest
+    event time has passed by the allowance, each appended once with its final
+    counts.
     """
     valid = cleaning.valid_observations(stream)
     label = F.coalesce(F.col("spoofed"), F.lit(0))
@@ -140,14 +144,20 @@ def spoof_counts_by_minute(stream: DataFrame, target: str, checkpoint: str, late
         )
     )
     table = VersionedTable(stream.sparkSession, target)
+    closing_minutes = 1 + math.ceil(lateness / 60)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if table.committed(batch_id):
             return
-        current = table.read()
+        current, emitted = table.read(), table.read("emitted")
         updated = batch.persist()
         merged = updated if current is None else current.join(updated.select("minute"), "minute", "left_anti").unionByName(updated)
-        table.commit(batch_id, {"data": merged})
+        merged = merged.persist()
+        newest = merged.agg(F.max("minute")).first()[0]
+        closed = merged.where(F.col("minute") + closing_minutes <= F.lit(newest if newest is not None else -(2**62)))
+        fresh = closed if emitted is None else closed.join(emitted.select("minute"), "minute", "left_anti")
+        table.commit(batch_id, {"data": merged, "emitted": fresh if emitted is None else emitted.unionByName(fresh)})
+        merged.unpersist()
         updated.unpersist()
 
     return _writer(counts, checkpoint).outputMode("update").foreachBatch(write).start()

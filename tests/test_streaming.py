@@ -94,6 +94,13 @@ def test_minute_counts_without_late_rows(spark, data_root):
     sj.run(sj.spoof_counts_by_minute(sj.read_stream(spark, source, raw.schema, 1), target, checkpoint))
     want = reports.timeline_by_minute(cleaning.valid_observations(raw)).drop("satellites_spoofed")
     assert_same(VersionedTable(spark, target).read(), want.toPandas())
+    # Emitted minutes are closed ones, each once, with their final counts.
+    emitted = VersionedTable(spark, target).read("emitted").toPandas()
+    final = want.toPandas().set_index("minute")
+    assert emitted.minute.is_unique and len(emitted) > 0
+    assert emitted.minute.max() + 11 <= final.index.max()
+    for r in emitted.itertuples(index=False):
+        assert (r.rows, r.spoofed) == (final.loc[r.minute, "rows"], final.loc[r.minute, "spoofed"])
 
 
 @pytest.mark.parametrize("pieces", [2, 5])
