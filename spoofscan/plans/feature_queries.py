@@ -257,16 +257,23 @@ SELECT PRN, RX_time, count(*)::BIGINT AS rows FROM v WHERE PRN IS NOT NULL GROUP
 
 
 def engineer_train_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid rx_obs rows with the 19 features appended."""
-    return engineered_train(spark, data_dir)
+    """Valid rx_obs rows with the 19 features appended, written sorted with the filter counts."""
+    from spoofscan.plans.jobs import engineer_and_write
+
+    path = fresh_work_dir(spark, "train-engineered")
+    return engineer_and_write(raw_train(spark, data_dir), path, TRAIN_TABLE)
 
 
 ENGINEER_TRAIN_FEATURES_SQL = f"WITH {engineered_cte()} SELECT * FROM e"
 
 
 def engineer_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid rx_obs_test rows with the 19 features, from the test table's own series."""
-    return engineered_test(spark, data_dir)
+    """Valid rx_obs_test rows with the 19 features from the test table's own series,
+    written sorted with the filter counts."""
+    from spoofscan.plans.jobs import engineer_and_write
+
+    path = fresh_work_dir(spark, "test-engineered")
+    return engineer_and_write(raw_test(spark, data_dir), path, TEST_TABLE)
 
 
 ENGINEER_TEST_FEATURES_SQL = f"WITH {engineered_cte('rx_obs_test', labelled=False)} SELECT * FROM e"

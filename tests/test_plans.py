@@ -39,7 +39,7 @@ def test_score_metrics_read_only_scores(spark, data_dir):
 @pytest.mark.parametrize(
     "query",
     [
-        feature_queries.engineer_train_features,
+        feature_queries.engineered_train,
         feature_queries.ordered_row_ids,
         report_queries.spoof_episodes,
         report_queries.feature_drift_train_vs_test,
@@ -65,7 +65,7 @@ def _exchanges(text: str) -> list[tuple[str, str]]:
 def test_feature_job_shuffles_full_rows_once(spark, data_dir):
     """Full rows (they carry the correlator columns) move once, on (PRN, time bucket);
     no full-row shuffle on PRN alone, which would put a hot satellite in one task."""
-    text = formatted(feature_queries.engineer_train_features(spark, data_dir))
+    text = formatted(feature_queries.engineered_train(spark, data_dir))
     full_rows = [(i, a) for i, a in _exchanges(text) if "EC#" in i]
     assert len(full_rows) == 1, full_rows
     assert re.match(r"hashpartitioning\(PRN#\d+, _bucket#\d+", full_rows[0][1]), full_rows
