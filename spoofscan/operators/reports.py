@@ -277,3 +277,29 @@ def episode_signatures(engineered: DataFrame, bucket_width: float | None = None,
         (F.col("_cn0") - F.col("_cn0_authentic")).alias("cn0_rise"),
         (F.col("_clock") - F.col("_clock_authentic")).alias("clock_shift"),
     )
+
+
+# |residual_PD| above which a satellite's range rate and Doppler are taken to
+# disagree, in m/s.
+RESIDUAL_JUMP = 10.0
+
+
+def epoch_consistency(engineered: DataFrame, residual_jump: float = RESIDUAL_JUMP) -> DataFrame:
+    """Per receiver epoch (one RX_time): how many satellites move together.
+
+    A single spoofer shifts every satellite it takes over at once, so epochs
+    where many satellites show a range-Doppler disagreement, or where the
+    clock offsets of the tracked satellites spread apart, stand out.  Columns:
+    sats (distinct satellite ids), sats_spoofed (ids with a spoofed row),
+    sats_residual_jump (ids with |residual_PD| above ``residual_jump``),
+    clock_spread (sample deviation of clock_error over the epoch's rows, 0 for
+    one row).  Rows of the missing id ('0') are left out.
+    """
+    series = engineered.where(F.col("PRN") != "0")
+    jump = F.abs(F.col("residual_PD")) > F.lit(float(residual_jump))
+    return series.groupBy("RX_time").agg(
+        F.count_distinct("PRN").cast("bigint").alias("sats"),
+        F.count_distinct(F.when(F.col("spoofed") == 1, F.col("PRN"))).cast("bigint").alias("sats_spoofed"),
+        F.count_distinct(F.when(jump, F.col("PRN"))).cast("bigint").alias("sats_residual_jump"),
+        F.coalesce(F.stddev_samp("clock_error"), F.lit(0.0)).alias("clock_spread"),
+    )
