@@ -30,7 +30,7 @@ def _sort_key(row: tuple) -> tuple:
     out = []
     for x in row:
         if isinstance(x, float) and not math.isinf(x):
-            x = float(f"{x:.5e}")
+            x = float(f"{x:.9e}")
         out.append((x is None, str(type(x)), x if x is not None else 0))
     return tuple(out)
 
