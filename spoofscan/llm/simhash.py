@@ -89,7 +89,7 @@ def links(queries: np.ndarray, points: np.ndarray, radius: int) -> list[tuple[in
 
 def _shard_masks(distinct: int, radius: int) -> list[int]:
     """Bit masks of the block choices, with blocks enough that unrelated fingerprints rarely share a shard."""
-    blocks = radius + 1
+    blocks = radius + 2
     while 64 * (blocks - radius) // blocks < 62 and distinct > 1 << (64 * (blocks - radius) // blocks):
         blocks += 1
     cuts = [64 * i // blocks for i in range(blocks + 1)]
