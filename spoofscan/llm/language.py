@@ -30,7 +30,7 @@ _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E377
 def ngrams(text: str | None) -> np.ndarray:
     """All runs of four bytes of the lower-cased text, words set off by spaces."""
     raw = b" ".join([b"", b"", *(text or "").lower().encode().translate(_LETTERS).split(), b"", b""])
-    b = np.frombuffer(raw, np.uint8).astype(np.uint64)
+    b = np.frombuffer(raw, np.uint8).astype(np.uint32)
     return b[:-3] | b[1:-2] << 8 | b[2:-1] << 16 | b[3:] << 24 if len(b) > 3 else b[:0]
 
 
@@ -43,7 +43,7 @@ class LanguageFilter:
 
     def slots(self, grams: np.ndarray) -> list[np.ndarray]:
         bits = np.uint64(64 - (len(self.masks) - 1).bit_length())
-        return [(grams * m) >> bits for m in _MULTIPLIERS]
+        return [(grams.astype(np.uint64) * m) >> bits for m in _MULTIPLIERS]
 
     @classmethod
     def build(cls, known: dict[str, np.ndarray], slot_bits: int) -> LanguageFilter:
