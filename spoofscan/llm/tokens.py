@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -11,6 +12,10 @@ from tokenizers import Tokenizer
 _SPACED = ["one  two\n\tthree.", " One two", "x ", "it's 12 o'clock"]
 
 
+# Byte-level models see bytes as characters; those without a visible Latin-1 character stand from 256 on.
+_HIDDEN = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+
+
 class TextEncoder:
     """Encodes texts as unsigned integer arrays, without special tokens added.
 
@@ -18,27 +23,52 @@ class TextEncoder:
     and looked up afterwards, at most ``max_words`` at a time.  Other tokenizers see whole texts.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.max_words = max_words
         self.known: dict[bytes, bytes] = {}
         whole = [self._whole(s) for s in _SPACED]
         self.by_word = whole == [[i for w in s.split() for i in self._whole(w)] for s in _SPACED]
+        # Lower-case words need none of the tokenizer's clean-up and can go straight to its model.
+        parts = [self._plain("élàße".encode()), self._whole(","), self._plain(b"internationally"), self._whole(".")]
+        self.by_model = self._whole("élàße, internationally.") == sum(parts, [])
         self.any_case = whole == [self._whole(s.lower()) for s in _SPACED]
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _plain(self, word: bytes) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word.decode("latin-1").translate(_HIDDEN))]
+
     def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
+        others = []
+        for word in words:
+            # Letters and the full stop or comma after them are encoded apart.
+            stem = word[:-1] if word[-1] in b".," else word
+            text = stem.decode()
+            if not (self.by_model and text.isalpha() and text.islower() and is_normalized("NFC", text)):
+                others.append(word)
+                continue
+            if stem not in self.known:
+                self.known[stem] = np.array(self._plain(stem), self.dtype).tobytes()
+            if stem is not word:
+                self.known[word] = self.known[stem] + self._mark(word[-1:])
+        if not others:
+            return
+        found = self.tokenizer.encode([w.decode() for w in others], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, self.dtype).tobytes()
-        ends = np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))) * self.dtype.itemsize
+        ends = np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(others))) * self.dtype.itemsize
         start = 0
-        for word, end in zip(words, ends.tolist()):
+        for word, end in zip(others, ends.tolist()):
             self.known[word] = ids[start:end]
             start = end
 
+    def _mark(self, mark: bytes) -> bytes:
+        if mark not in self.known:
+            self.known[mark] = np.array(self._whole(mark.decode()), self.dtype).tobytes()
+        return self.known[mark]
+
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of one text; a null text is an empty one."""
         if not text:
