@@ -32,8 +32,7 @@ def main(argv: list[str] | None = None) -> int:
 
     train = sub.add_parser("train", help="train, tune and save a detector bundle")
     train.add_argument("--data", required=True, help="folder holding rx_obs.parquet")
-    train.add_argument("--full-budget", action="store_true", help="15 trials of up to 1,000 rounds")
-    train.add_argument("--clip-infinite", action="store_true", help="clip infinite features instead of refusing them")
+    train.add_argument("--refuse-infinite", action="store_true", help="stop at infinite features instead of clipping them")
 
     score = sub.add_parser("score", help="score engineered rows with a saved bundle")
     score.add_argument("--bundle", required=True)
@@ -53,8 +52,7 @@ def main(argv: list[str] | None = None) -> int:
         from spoofscan.plans import training
         from spoofscan.plans.detector_queries import detector_run
 
-        budget = training.FULL_BUDGET if args.full_budget else training.QUICK_BUDGET
-        run = detector_run(spark, args.data, budget, "clip" if args.clip_infinite else "refuse")
+        run = detector_run(spark, args.data, training.FULL_BUDGET, "refuse" if args.refuse_infinite else "clip")
         run.summary.show(truncate=False)
         print(f"bundle: {run.bundle_path}")
     elif args.command == "score":

@@ -81,6 +81,20 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
     return work_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def mark_version(spark: SparkSession, root: str, version: int) -> None:
+    """Declare a version of a stored table complete, with a marker of its own."""
+    marker = os.path.join(root, "commits", f"version={version}")
+    spark.createDataFrame([(version,)], "committed long").coalesce(1).write.mode("overwrite").parquet(marker)
+
+
+def newest_version(spark: SparkSession, root: str) -> int | None:
+    """The highest version with a complete marker; a half-written marker holds no row."""
+    commits = os.path.join(root, "commits")
+    if not table_exists(spark, commits):
+        return None
+    return spark.read.schema("committed long, version long").parquet(commits).agg(F.max("committed")).first()[0]
+
+
 def simple_type_name(data_type: T.DataType) -> str:
     """Lower-case simple type name, as Spark prints it ('string', 'bigint', ...)."""
     return data_type.simpleString()

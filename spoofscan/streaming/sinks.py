@@ -2,9 +2,9 @@
 
 A micro-batch may be replayed after a failure with the same batch id.  A
 ``VersionedTable`` therefore writes each batch's result as a new version
-folder and then moves a small pointer to it; a batch whose id is not newer
-than the pointer has already been committed and is skipped.  Readers always
-see a complete version.
+folder and then adds a small marker for it; a batch whose id is not above the
+highest marked version has already been committed and is skipped.  Markers are
+never rewritten, so readers always see a complete version.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spoofscan.sources.tables import table_exists
+from spoofscan.sources.tables import mark_version, newest_version
 
 
 @dataclass
@@ -22,16 +22,11 @@ class VersionedTable:
     spark: SparkSession
     root: str
 
-    def _pointer(self) -> str:
-        return os.path.join(self.root, "current")
-
     def _dir(self, version: int) -> str:
         return os.path.join(self.root, f"v{version:09d}")
 
     def version(self) -> int | None:
-        if not table_exists(self.spark, os.path.join(self._pointer(), "_SUCCESS")):
-            return None
-        return int(self.spark.read.parquet(self._pointer()).first()["version"])
+        return newest_version(self.spark, self.root)
 
     def committed(self, batch_id: int) -> bool:
         v = self.version()
@@ -44,10 +39,8 @@ class VersionedTable:
         return self.spark.read.parquet(os.path.join(self._dir(v), part))
 
     def commit(self, batch_id: int, parts: dict[str, DataFrame]) -> None:
-        """Write every part of version ``batch_id``, then point readers at it."""
+        """Write every part of version ``batch_id``, then mark it complete."""
         target = self._dir(batch_id)
         for name, df in parts.items():
             df.write.mode("overwrite").parquet(os.path.join(target, name))
-        self.spark.createDataFrame([(int(batch_id),)], "version long").coalesce(1).write.mode("overwrite").parquet(
-            self._pointer()
-        )
+        mark_version(self.spark, self.root, int(batch_id))

@@ -12,6 +12,7 @@ from helpers import assert_same
 from spoofscan.operators.features import engineer_features
 from spoofscan.plans import feature_queries as fq
 from spoofscan.plans import jobs
+from spoofscan.sources.tables import mark_version, newest_version
 
 
 def scratch() -> str:
@@ -64,8 +65,8 @@ def test_store_merge_equals_full_recompute(spark, data_root, folder):
     store = jobs.FeatureStore(spark, os.path.join(scratch(), "store"))
     early = F.coalesce(F.col("time"), F.lit(0)) < 9000
     store.initialise(raw.where(early))
-    store.merge(raw.where(~early & (F.col("time") < 15000)))
-    store.merge(raw.where(~early & ~(F.col("time") < 15000)))
+    store.merge(raw.where(~early & (F.col("time") < 15000)), version=1)
+    store.merge(raw.where(~early & ~(F.col("time") < 15000)), version=2)
     assert store.version() == 2
     assert_same(store.engineered(), engineer_features(raw).toPandas())
 
@@ -85,3 +86,12 @@ def test_store_ignores_partial_versions_and_replays(spark, data_root):
     store.merge(raw.where(~early), version=1)
     assert store.version() == 1
     assert_same(store.engineered(), engineer_features(raw).toPandas())
+
+
+def test_version_without_a_complete_marker_is_ignored(spark, tmp_path):
+    root = str(tmp_path / "table")
+    assert newest_version(spark, root) is None
+    mark_version(spark, root, 3)
+    # A marker that a stopped job began but never finished.
+    (tmp_path / "table" / "commits" / "version=4" / "_temporary").mkdir(parents=True)
+    assert newest_version(spark, root) == 3
