@@ -150,8 +150,8 @@ def judge_quality(
     measured = docs.select(carried(docs, columns), F.struct("lang", "source").alias("of"), text_statistics(F.col("text")).alias("s"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = measured.select("doc", "of", "s.*").withColumn("base_failed", failed).select("*", *_transformed())
-    rows = stored(rows, "text-statistics")
-    sound = rows.where("not base_failed").select("of", *STATISTICS)
+    # Only the numbers are stored; the verdicts read the texts once more, which is cheaper than a copy of them.
+    sound = stored(rows.where("not base_failed").select("of", *STATISTICS), "text-statistics")
 
     own, pooled = F.to_json("of"), F.to_json(F.struct(F.col("of.lang").alias("pool")))
     large = stored(sound.groupBy(own.alias("own")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_cohort).select("own"), "cohorts")

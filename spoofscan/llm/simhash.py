@@ -130,7 +130,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3, co
     def fingerprints(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    rows = stored(docs.select(carried(docs, columns), F.col("doc_id").alias("id"), fingerprints("text").alias("fingerprint")), "fingerprints")
+    # Computed once to find the groups and once to name them, which is cheaper than a copy of all texts.
+    rows = docs.select(carried(docs, columns), F.col("doc_id").alias("id"), fingerprints("text").alias("fingerprint"))
     distinct = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct-fingerprints")
     components = connected_components(linked_fingerprints(distinct, radius)).withColumnRenamed("node", "fingerprint")
     keyed = distinct.join(components, "fingerprint", "left").withColumn("group_key", F.coalesce("component", "fingerprint")).drop("component")
