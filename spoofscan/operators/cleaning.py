@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from spoofscan.functions.numbers import (
     MEASUREMENT_COLUMNS,
+    is_infinite,
     read_measurements,
     read_number,
     unreadable,
@@ -45,6 +46,38 @@ def valid_observations(raw: DataFrame) -> DataFrame:
     return drop_dead_epochs(coerce_numeric(raw))
 
 
+def has_known_time(raw: DataFrame) -> Column:
+    """True where a raw row's receiver time is a finite number, not missing or junk that would read as 0."""
+    time, data_type = F.col("RX_time"), raw.schema["RX_time"].dataType
+    return time.isNotNull() & ~unreadable(time, data_type) & ~is_infinite(read_number(time, data_type))
+
+
+# A letter and one or two digits, such as "G7", with spaces or tabs around them.
+SATELLITE_ID = r"\A[ \t]*([A-Za-z])([0-9]{1,2})[ \t]*\z"
+
+
+def standard_satellite_id(c: Column) -> Column:
+    """One spelling per satellite: an upper-case letter and two digits.  Other text and null stay."""
+    letter, number = F.regexp_extract(c, SATELLITE_ID, 1), F.regexp_extract(c, SATELLITE_ID, 2)
+    return F.when(c.rlike(SATELLITE_ID), F.concat(F.upper(letter), F.lpad(number, 2, "0"))).otherwise(c)
+
+
+def repair_log(raw: DataFrame) -> DataFrame:
+    """The log with standard satellite ids and one row per set of copies, with the number of ``copies``.
+
+    Copies agree in every column but ``row_id`` (null equals null, NaN equals NaN, 0 equals -0); the one with
+    the smallest ``row_id`` stays as stored.  Copies are counted before the shuffle, so a large set costs
+    no task more than others.
+    """
+    named = raw.withColumn("PRN", standard_satellite_id(F.col("PRN")))
+    others = [c for c in raw.columns if c != "row_id"]
+    # Grouping turns -0 into 0, so number columns come from the row that stays.
+    numbers = [f.name for f in raw.schema.fields if f.dataType.typeName() in ("double", "float")]
+    kept = F.min(F.struct("row_id", *numbers)).alias("_kept")
+    sets = named.groupBy(*others).agg(kept, F.count(F.lit(1)).alias("copies"))
+    return sets.select(*[F.col(f"_kept.{c}") if c in ["row_id", *numbers] else F.col(c) for c in raw.columns], "copies")
+
+
 def filter_audit(raw: DataFrame) -> DataFrame:
     """One row: rows before, rows dropped by the dead-epoch filter, percent dropped, rows kept.
 

@@ -174,13 +174,15 @@ def engineer_features(
     raw: DataFrame,
     bucket_width: float = DEFAULT_BUCKET_WIDTH,
     broadcast_limit: int = BROADCAST_KEY_LIMIT,
+    keep_series: bool = False,
 ) -> DataFrame:
     """Clean raw observations and append the 19 features.
 
     Output columns: every input column in input order (measurements read as
     doubles, missing values zero-filled, a missing PRN as '0'), then the 19
     features.  One row per valid input row; row order is not defined (the
-    writers sort).
+    writers sort).  ``keep_series`` adds the satellite id before its missing
+    values became '0', for sorting.
 
     Plan: a narrow read-and-filter stage, one shuffle on (PRN, time bucket) for
     the lags, a partial aggregation per PRN for the statistics joined back by
@@ -192,7 +194,8 @@ def engineer_features(
     rows = row_features(with_previous(valid, bucket_width), input_columns)
     from spoofscan.operators.timeseries import series_statistics
 
-    return attach_statistics(rows, series_statistics(valid, KEY, STAT_COLUMNS), input_columns, broadcast_limit)
+    kept = [*input_columns, SERIES] if keep_series else input_columns
+    return attach_statistics(rows, series_statistics(valid, KEY, STAT_COLUMNS), kept, broadcast_limit)
 
 
 # Features that depend only on a row and its predecessor in the series.

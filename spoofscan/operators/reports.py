@@ -205,12 +205,12 @@ def key_coverage(left: DataFrame, right: DataFrame, key: str = "PRN") -> DataFra
     )
 
 
-def episode_runs(series: DataFrame, bucket_width: float | None = None) -> DataFrame:
+def episode_runs(series: DataFrame, bucket_width: float | None = None, key: str = "PRN") -> DataFrame:
     """Spoofed rows of keyed series, each tagged with ``_run``, an id shared by its episode.
 
-    ``series`` holds row_id, PRN (non-null), RX_time and ``_y`` (the 0/1 label)
+    ``series`` holds row_id, the series' ``key`` (non-null), RX_time and ``_y`` (the 0/1 label)
     plus any other columns.  Gaps and islands without a per-satellite sort
-    task: every row gets its position in the global (PRN, RX_time, row_id)
+    task: every row gets its position in the global (key, RX_time, row_id)
     order, spoofed rows also their position among spoofed rows; within one run
     the two positions differ by a constant.
     """
@@ -218,9 +218,9 @@ def episode_runs(series: DataFrame, bucket_width: float | None = None) -> DataFr
 
     width = DEFAULT_BUCKET_WIDTH if bucket_width is None else bucket_width
     order = ["RX_time", "row_id"]
-    positioned = dense_order_ids(series, "PRN", order, time_bucket(F.col("RX_time"), width), "_pos")
+    positioned = dense_order_ids(series, key, order, time_bucket(F.col("RX_time"), width), "_pos")
     spoofed = positioned.where(F.col("_y") == 1)
-    runs = dense_order_ids(spoofed, "PRN", order, time_bucket(F.col("RX_time"), width), "_sid")
+    runs = dense_order_ids(spoofed, key, order, time_bucket(F.col("RX_time"), width), "_sid")
     return runs.withColumn("_run", F.col("_pos") - F.col("_sid")).drop("_pos", "_sid")
 
 

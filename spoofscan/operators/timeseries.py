@@ -11,6 +11,7 @@ stitch the buckets together through small per-bucket summaries:
 * ``series_statistics`` / ``attach_series_statistics`` - whole-series count,
   mean and sample deviation by partial aggregation, joined back by broadcast
   when the number of keys is proven small;
+* ``running_max`` - the largest value so far in a series, also across buckets;
 * ``dense_order_ids`` - a global 0..n-1 numbering in (key, order) order,
   computed from per-bucket counts and offsets instead of one global sort task.
 """
@@ -73,6 +74,21 @@ def previous_in_series(
     return out.drop("_bucket", "_carry", "_prev")
 
 
+def running_max(df: DataFrame, key: str, order: list[str], value: str, bucket: Column, name: str, before: bool = False) -> DataFrame:
+    """Add ``name``: the largest ``value`` on the key's rows up to this one (``before``: only the rows before it).
+
+    ``order`` must be unique among the rows that hold a value, and ``bucket`` a monotone function of its first
+    column.  Each bucket takes the maximum of the earlier ones from a table with one row per bucket.
+    """
+    data = df.withColumn("_bucket", bucket)
+    tops = data.groupBy(key, "_bucket").agg(F.max(value).alias("_top"))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = tops.select(key, "_bucket", F.max("_top").over(earlier).alias("_carry"))
+    here = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
+    joined = data.join(carry, [key, "_bucket"])
+    return joined.withColumn(name, F.greatest(F.max(value).over(here), F.col("_carry"))).drop("_bucket", "_carry")
+
+
 def series_statistics(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Per non-null key: n_rows, and mean and sample deviation of each column.
 

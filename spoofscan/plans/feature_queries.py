@@ -14,7 +14,7 @@ from spoofscan.functions.numbers import MEASUREMENT_COLUMNS
 from spoofscan.operators import cleaning, features, reports
 from spoofscan.operators.timeseries import DEFAULT_BUCKET_WIDTH, dense_order_ids, time_bucket
 from spoofscan.plans.sql_text import coerced_select, engineered_cte, valid_cte
-from spoofscan.sources.tables import fresh_work_dir, read_table
+from spoofscan.sources.tables import fresh_work_dir, output_dir, read_table
 
 TRAIN_TABLE = "rx_obs"
 TEST_TABLE = "rx_obs_test"
@@ -260,7 +260,7 @@ def engineer_train_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rx_obs rows with the 19 features appended, written sorted with the filter counts."""
     from spoofscan.plans.jobs import engineer_and_write
 
-    path = fresh_work_dir(spark, "train-engineered")
+    path = output_dir(spark, data_dir, "train-engineered")
     return engineer_and_write(raw_train(spark, data_dir), path, TRAIN_TABLE)
 
 
@@ -272,7 +272,7 @@ def engineer_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
     written sorted with the filter counts."""
     from spoofscan.plans.jobs import engineer_and_write
 
-    path = fresh_work_dir(spark, "test-engineered")
+    path = output_dir(spark, data_dir, "test-engineered")
     return engineer_and_write(raw_test(spark, data_dir), path, TEST_TABLE)
 
 

@@ -49,7 +49,7 @@ def read_observation_csv(spark: SparkSession, paths: str | list[str], prn_type:
     ``prn_type`` declares the satellite id's type: ``string`` keeps text order
     ('G10' before 'G2'); ``bigint`` sorts numeric ids as numbers.
     """
-    text = spark.read.option("header", True).option("inferSchema", False).csv(paths)
+    text = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(paths)
     if "row_id" not in text.columns:
         text = with_file_order_ids(text)
     missing = F.array(*[F.lit(t) for t in MISSING_TOKENS])

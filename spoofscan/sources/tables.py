@@ -6,6 +6,7 @@ headed CSV files.  Paths always come from the caller.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -81,6 +82,11 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
     return work_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder for a job's tables made from one data folder; each run replaces the one before."""
+    return work_dir(spark, "tables", hashlib.sha256(os.path.normpath(data_dir).encode()).hexdigest()[:12], name)
+
+
 def mark_version(spark: SparkSession, root: str, version: int) -> None:
     """Declare a version of a stored table complete, with a marker of its own."""
     marker = os.path.join(root, "commits", f"version={version}")

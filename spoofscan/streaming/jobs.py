@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from spoofscan.operators import cleaning, features
+from spoofscan.operators import attacks, cleaning, features
 from spoofscan.operators.timeseries import BROADCAST_KEY_LIMIT, DEFAULT_BUCKET_WIDTH
 from spoofscan.plans.jobs import FeatureStore
 from spoofscan.streaming.sinks import VersionedTable
@@ -205,6 +205,40 @@ def read_residuals(spark: SparkSession, target: str) -> DataFrame:
     return rows.select("row_id", "PRN", "RX_time", "pseudo_rate", "doppler_velocity", "residual_PD")
 
 
+# --- alarms -------------------------------------------------------------------------------------------
+
+
+def attack_alarms(
+    scores: DataFrame,
+    observations: DataFrame,
+    target: str,
+    checkpoint: str,
+    threshold: float = attacks.ALARM_THRESHOLD,
+    gap: float = attacks.ALARM_GAP,
+) -> StreamingQuery:
+    """Keep one row per spoofing alarm and satellite current while scores (``row_id, p``) arrive.
+
+    ``observations`` is the raw log that gives each scored row its satellite and receiver time; rows without
+    either raise no alarm.  Every batch joins its flagged rows into the stored alarms, so a late row starts, extends or
+    connects alarms however late it is.  Only the part of the log around the batch's row ids is read.
+    """
+    table = VersionedTable(scores.sparkSession, target)
+    located = cleaning.coerce_numeric(observations.where(F.col("PRN").isNotNull() & cleaning.has_known_time(observations)))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if table.committed(batch_id):
+            return
+        flagged = batch.where(attacks.flagged(threshold)).select("row_id", "p").persist()
+        low, high = flagged.agg(F.min("row_id"), F.max("row_id")).first()
+        near = located.where(F.col("row_id").between(F.lit(low), F.lit(high)))
+        alarms, current = attacks.as_alarms(near.join(flagged, "row_id")), table.read()
+        alarms = alarms if current is None else current.unionByName(alarms)
+        table.commit(batch_id, {"data": attacks.merge_alarms(alarms, gap)})
+        flagged.unpersist()
+
+    return _writer(scores, checkpoint).foreachBatch(write).start()
+
+
 # --- scoring ------------------------------------------------------------------------------------------
 
 

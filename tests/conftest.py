@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ["rx_obs", "rx_obs_test", "holdout_scores", "saved_codes", "saved_features"]
+TABLES = ["rx_obs", "rx_obs_test", "fleet_obs", "holdout_scores", "log_scores", "saved_codes", "saved_features"]
 
 
 @pytest.fixture(scope="session")

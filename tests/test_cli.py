@@ -13,7 +13,7 @@ def test_features_command(spark, data_root, capsys):
     data_dir = os.path.join(data_root, "sf0.001")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     missing = os.path.join(out, "absent.parquet")
-    assert main(["features", "--train", os.path.join(data_dir, "rx_obs.parquet"), "--test", missing, "--out", out]) == 0
+    assert main(["--shuffle-partitions", "8", "features", "--train", os.path.join(data_dir, "rx_obs.parquet"), "--test", missing, "--out", out]) == 0
     printed = capsys.readouterr().out
     assert "train" in printed and "false" in printed
     engineered = spark.read.parquet(os.path.join(out, "train_engineered"))
