@@ -32,6 +32,16 @@ def valid_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.valid_observations(raw_train(spark, data_dir))
 
 
+def filled_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The engineered training rows without the derived features: no series or statistics to compute."""
+    return cleaning.zero_fill(valid_train(spark, data_dir))
+
+
+def filled_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The engineered test rows without the derived features."""
+    return cleaning.zero_fill(cleaning.valid_observations(raw_test(spark, data_dir)))
+
+
 def engineered_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.engineer_features(raw_train(spark, data_dir))
 

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from spoofscan.plans import evaluation_queries, feature_queries, report_queries
+from spoofscan.plans import detector_queries, evaluation_queries, feature_queries, report_queries
 
 
 def read_schemas(text: str) -> list[str]:
@@ -69,3 +69,28 @@ def test_feature_job_shuffles_full_rows_once(spark, data_dir):
     full_rows = [(i, a) for i, a in _exchanges(text) if "EC#" in i]
     assert len(full_rows) == 1, full_rows
     assert re.match(r"hashpartitioning\(PRN#\d+, _bucket#\d+", full_rows[0][1]), full_rows
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        detector_queries.class_weights,
+        detector_queries.unseen_category_report,
+        report_queries.dataset_profile,
+        report_queries.satellite_coverage_train_test,
+    ],
+)
+def test_queries_on_input_columns_compute_no_features(spark, data_dir, query):
+    text = formatted(query(spark, data_dir))
+    assert "_bucket" not in text and "_prn_mean" not in text
+    assert not any("TOW" in schema for schema in read_schemas(text))
+
+
+def test_manifest_starts_no_job(spark, data_dir):
+    feature_queries.raw_train(spark, data_dir)
+    spark.sparkContext.setJobGroup("manifest", "columns only")
+    detector_queries.bundle_manifest(spark, data_dir)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("manifest")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # Reading the schema of a Parquet folder is one small job.
+    assert len(jobs) <= 1
