@@ -98,7 +98,7 @@ def doppler_velocity_column() -> Column:
 def with_previous(valid: DataFrame, bucket_width: float = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Add prev_<c> for the step columns: values on the preceding row of the series."""
     return previous_in_series(
-        valid, KEY, ORDER, STEP_COLUMNS, time_bucket(F.col("RX_time"), bucket_width)
+        valid, KEY, ORDER, STEP_COLUMNS, time_bucket(F.col("RX_time"), bucket_width, F.col("row_id"))
     )
 
 

@@ -37,13 +37,17 @@ def repeated_timestamps(valid: DataFrame) -> DataFrame:
     )
 
 
-def epoch_context(engineered: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Per row: satellites tracked in its receiver epoch (same RX_time) and the epoch's
-    mean and sample deviation of CN0 and of the range-Doppler residual.
+# Join partitions that share the rows without a receiver time (RX_time 0).
+UNTIMED_PARTS = 64
+
+
+def epoch_context(rows: DataFrame, engineered: DataFrame) -> DataFrame:
+    """Per row of ``rows``: satellites tracked in its receiver epoch (same RX_time) and the epoch's
+    mean and sample deviation of CN0 and of the range-Doppler residual over ``engineered``.
 
     Epoch summaries come from a grouped aggregation (exact distinct count per
-    epoch) and are joined back on RX_time; an epoch is small, so the join key
-    is well spread.
+    epoch) and are joined back on RX_time.  Epochs are small but for the one of rows
+    without a time: its summary is copied, and its rows are dealt over the copies.
     """
     epochs = engineered.groupBy("RX_time").agg(
         F.count_distinct("PRN").alias("sats_in_epoch"),
@@ -52,7 +56,10 @@ def epoch_context(engineered: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> Da
         F.avg("residual_PD").alias("epoch_residual_mean"),
         F.coalesce(F.stddev_samp("residual_PD"), F.lit(0.0)).alias("epoch_residual_std"),
     )
-    joined = engineered.select("row_id", "RX_time").join(epochs, "RX_time")
+    untimed = F.col("RX_time") == 0
+    copies = F.when(untimed, F.sequence(F.lit(0), F.lit(UNTIMED_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    part = F.when(untimed, F.pmod(F.xxhash64("row_id"), F.lit(UNTIMED_PARTS)).cast("int")).otherwise(0)
+    joined = rows.select("row_id", "RX_time", part.alias("_part")).join(epochs.withColumn("_part", F.explode(copies)), ["RX_time", "_part"])
     return joined.select(
         "row_id",
         F.col("sats_in_epoch").cast("bigint").alias("sats_in_epoch"),
@@ -217,10 +224,10 @@ def episode_runs(series: DataFrame, bucket_width: float | None = None, key: str
     from spoofscan.operators.timeseries import DEFAULT_BUCKET_WIDTH, dense_order_ids, time_bucket
 
     width = DEFAULT_BUCKET_WIDTH if bucket_width is None else bucket_width
-    order = ["RX_time", "row_id"]
-    positioned = dense_order_ids(series, key, order, time_bucket(F.col("RX_time"), width), "_pos")
+    order, bucket = ["RX_time", "row_id"], time_bucket(F.col("RX_time"), width, F.col("row_id"))
+    positioned = dense_order_ids(series, key, order, bucket, "_pos")
     spoofed = positioned.where(F.col("_y") == 1)
-    runs = dense_order_ids(spoofed, key, order, time_bucket(F.col("RX_time"), width), "_sid")
+    runs = dense_order_ids(spoofed, key, order, bucket, "_sid")
     return runs.withColumn("_run", F.col("_pos") - F.col("_sid")).drop("_pos", "_sid")
 
 

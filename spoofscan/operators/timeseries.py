@@ -30,9 +30,24 @@ DEFAULT_BUCKET_WIDTH = 60.0
 BROADCAST_KEY_LIMIT = 100_000
 
 
-def time_bucket(order_value: Column, width: float) -> Column:
-    """Monotone bucket number of an order value (infinities map to the extreme buckets)."""
-    return F.floor(order_value / F.lit(float(width))).cast("bigint")
+# Rows without a receiver time (time 0) that share a bucket.
+UNTIMED_ROWS = 1_000_000
+
+# Distance of the time buckets from 0, which leaves room for the buckets of rows without a time.
+_TIMED_FROM = float(1 << 40)
+
+
+def time_bucket(order_value: Column, width: float, row_id: Column | None = None, untimed_rows: int = UNTIMED_ROWS) -> Column:
+    """Monotone bucket number of an order value (infinities map to the extreme buckets).
+
+    A missing receiver time reads as 0, so any share of a series may sit at that one instant.  With
+    ``row_id``, which must be the next order column, those rows are split by ranges of ``untimed_rows`` ids.
+    """
+    scaled = order_value / F.lit(float(width))
+    if row_id is None:
+        return F.floor(scaled).cast("bigint")
+    timed = F.floor(scaled + F.signum(order_value) * F.lit(_TIMED_FROM))
+    return F.when(order_value == 0, F.floor(row_id / F.lit(untimed_rows))).otherwise(timed).cast("bigint")
 
 
 def previous_in_series(

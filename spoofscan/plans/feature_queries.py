@@ -216,7 +216,7 @@ FROM v WHERE PRN IS NOT NULL GROUP BY PRN
 def ordered_row_ids(spark: SparkSession, data_dir: str, bucket_width: float = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Dense Id 0..n-1 of valid rows by PRN (code-point order, nulls last), RX_time, row_id."""
     valid = valid_train(spark, data_dir).select("row_id", "PRN", "RX_time")
-    numbered = dense_order_ids(valid, "PRN", ["RX_time", "row_id"], time_bucket(F.col("RX_time"), bucket_width))
+    numbered = dense_order_ids(valid, "PRN", ["RX_time", "row_id"], time_bucket(F.col("RX_time"), bucket_width, F.col("row_id")))
     return numbered.select("Id", "row_id", "PRN")
 
 
@@ -228,7 +228,7 @@ SELECT (row_number() OVER (ORDER BY PRN ASC NULLS LAST, RX_time, row_id) - 1)::B
 
 def epoch_cross_satellite_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per engineered row: satellites in its receiver epoch and the epoch's CN0 and residual spread."""
-    return reports.epoch_context(engineered_train(spark, data_dir))
+    return reports.epoch_context(filled_train(spark, data_dir), engineered_train(spark, data_dir))
 
 
 EPOCH_CROSS_SATELLITE_FEATURES_SQL = f"""

@@ -71,6 +71,20 @@ def test_store_merge_equals_full_recompute(spark, data_root, folder):
     assert_same(store.engineered(), engineer_features(raw).toPandas())
 
 
+def test_late_rows_rewrite_only_their_neighbours(spark, data_root):
+    """A late batch with missing receiver times leaves most of each satellite's rows as they are."""
+    raw = fq.raw_train(spark, os.path.join(data_root, "sf0.01"))
+    # Made up for the test: every 400th row comes late, half of those without a receiver time.
+    late = F.col("row_id") % 400 == 0
+    raw = raw.withColumn("RX_time", F.when(F.col("row_id") % 800 == 0, None).otherwise(F.col("RX_time")))
+    store = jobs.FeatureStore(spark, os.path.join(scratch(), "store"))
+    store.initialise(raw.where(~late))
+    store.merge(raw.where(late), version=1)
+    rewritten = spark.read.parquet(os.path.join(store.root, "rows", "version=1")).count()
+    assert 0 < rewritten < 0.1 * store.valid().count()
+    assert_same(store.engineered(), engineer_features(raw).toPandas())
+
+
 def test_store_ignores_partial_versions_and_replays(spark, data_root):
     """A stop halfway through writing a version leaves readers on the last committed
     version; the replayed merge replaces the partial files, and a second replay of a

@@ -51,6 +51,19 @@ def test_dense_ids_follow_order(hot_key, width):
     assert {r["row_id"]: r["Id"] for r in ids} == want
 
 
+def test_rows_without_a_time_are_split_by_id(hot_key):
+    """Half of the rows lose their receiver time: no bucket holds them all, and order and lags stay the same."""
+    untimed = hot_key.withColumn("RX_time", F.when(F.col("row_id") % 2 == 0, 0.0).otherwise(F.col("RX_time") - 100))
+    bucket = time_bucket(F.col("RX_time"), 7.0, F.col("row_id"), untimed_rows=100)
+    assert untimed.groupBy("PRN", bucket).count().agg(F.max("count")).first()[0] <= 100
+    w = Window.partitionBy("PRN").orderBy("RX_time", "row_id")
+    want = untimed.select("row_id", F.when(F.col("PRN").isNotNull(), F.lag("b").over(w)).alias("prev_b"))
+    got = previous_in_series(untimed, "PRN", ["RX_time", "row_id"], ["b"], bucket).select("row_id", "prev_b")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    ids = dense_order_ids(untimed, "PRN", ["RX_time", "row_id"], bucket).orderBy("Id").select("row_id").collect()
+    assert ids == untimed.orderBy(F.col("PRN").asc_nulls_last(), "RX_time", "row_id").select("row_id").collect()
+
+
 def test_split_is_exact_and_reproducible(hot_key):
     labelled = hot_key.withColumn("spoofed", (F.col("row_id") % 7 == 0).cast("int"))
     first = {r["row_id"]: r["in_validation"] for r in encoding.stratified_split(labelled).collect()}
