@@ -25,13 +25,14 @@ class Notice:
     words: str
     label: str
     edits: int = 0
-    pattern: regex.Pattern = field(init=False, compare=False)
+    patterns: tuple = field(init=False, compare=False)
     pieces: tuple = field(init=False, compare=False)
 
     def __post_init__(self):
         cuts = [len(self.words) * i // (self.edits + 1) for i in range(self.edits + 2)]
         object.__setattr__(self, "pieces", tuple((self.words[a:b], a) for a, b in zip(cuts, cuts[1:])))
-        object.__setattr__(self, "pattern", regex.compile(rf"(?b)(?<= )(?:{regex.escape(self.words, literal_spaces=True)}){{e<={self.edits}}}(?= )"))
+        words = regex.escape(self.words, literal_spaces=True)
+        object.__setattr__(self, "patterns", tuple(regex.compile(rf"(?<= )(?:{words}){{e<={n}}}(?= )") for n in range(1, self.edits + 1)))
 
 
 # Short notices by licence.  The first four phrases are also counted exactly.
@@ -60,20 +61,36 @@ def _places(text: str, piece: str) -> list[int]:
     return found
 
 
+def _masked(text: str, places: list[int], size: int) -> str:
+    """The text with ``size`` characters from each place on made unreadable."""
+    parts, done = [], 0
+    for at in places:
+        parts += [text[done:at], "\0" * (at + size - max(at, done))]
+        done = at + size
+    return "".join([*parts, text[done:]])
+
+
 def _edited(text: str, notice: Notice) -> list[tuple[int, int, int]]:
-    """Spans (start, end, edits) of a notice, each with at least one edit."""
+    """Spans (start, end, edits) of a notice in a text without exact places of it."""
     size, slack, spans, windows = len(notice.words), notice.edits, [], []
     for at in sorted({max(0, p - offset) for piece, offset in notice.pieces for p in _places(text, piece)}):
-        begin, end = max(0, at - slack - 1), at + size + 2 * slack + 2
+        begin, end = max(0, at - slack - 1), min(at + size + 2 * slack + 2, len(text))
         if windows and begin <= windows[-1][1]:
             windows[-1][1] = end
         else:
             windows.append([begin, end])
-    for begin, end in windows:
-        for m in notice.pattern.finditer(text, begin, min(end, len(text))):
-            if m.start() < m.end() and sum(m.fuzzy_counts):
+    windows = [w for w in windows if notice.patterns[-1].search(text, *w)]
+    # Fewest edits first: a worse match is searched for only in what the better ones leave over.
+    for pattern in notice.patterns:
+        left = []
+        for begin, end in windows:
+            for m in pattern.finditer(text, begin, end):
                 spans.append((m.start(), m.end(), sum(m.fuzzy_counts)))
-    return spans
+                left.append((begin, m.start()))
+                begin = m.end()
+            left.append((begin, end))
+        windows = [(begin, end) for begin, end in left if end - begin > size - slack]
+    return sorted(spans)
 
 
 def scan(value: str | None, notices: list[Notice]) -> tuple[int, list[dict]]:
@@ -82,10 +99,10 @@ def scan(value: str | None, notices: list[Notice]) -> tuple[int, list[dict]]:
     text = f" {b' '.join(words).decode()} "
     matches = []
     for notice in notices:
-        spans = [(at + 1, at + 1 + len(notice.words), 0) for at in _places(text, f" {notice.words} ")]
+        exact = [at + 1 for at in _places(text, f" {notice.words} ")]
+        spans = [(at, at + len(notice.words), 0) for at in exact]
         if notice.edits:
-            exact = list(spans)
-            spans += [s for s in _edited(text, notice) if not any(s[0] < e and b < s[1] for b, e, _ in exact)]
+            spans += _edited(_masked(text, exact, len(notice.words)), notice)
         for start, end, edits in spans:
             first = text.count(" ", 0, start) - 1
             matches.append(
@@ -102,7 +119,8 @@ def license_notices(docs: DataFrame, notices: list[Notice] = NOTICES) -> DataFra
     lower-cased.  A match has the notice and its ``label``, ``first_word`` (from 0)
     and ``n_words`` of its span, the words ``found``, the number of ``edits``
     (characters inserted, deleted or replaced) and ``similarity`` from 0 to 1.  Every exact place
-    is reported; edited places that overlap an exact one are not.  Null texts have no words.
+    is reported, and every edited one that overlaps no place of the notice with fewer edits or,
+    with as many, further left.  Null texts have no words.
     """
     match = "struct<label: string, notice: string, first_word: long, n_words: long, edits: int, similarity: double, found: string>"
 

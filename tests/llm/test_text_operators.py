@@ -38,6 +38,13 @@ def test_edited_notices_are_found_with_their_span(text, label, edits, first):
     assert 0 < match["similarity"] < 1
 
 
+def test_edited_notices_next_to_better_ones_are_found():
+    # Made-up text: notices with one, no, two and one edits in a row.
+    text = "GNU Genral Public License or the GNU General Public License, GNU Genral Publik License, GNU General Publc License"
+    matches = [m for m in licenses.scan(text, licenses.NOTICES)[1] if m["notice"] == "gnu general public license"]
+    assert sorted((m["first_word"], m["n_words"], m["edits"]) for m in matches) == [(0, 4, 1), (6, 4, 0), (10, 4, 2), (14, 4, 1)]
+
+
 def test_notices_with_too_many_edits_are_not_found():
     assert licenses.scan("a mild licence for apes, by cc", licenses.NOTICES)[1] == []
 
