@@ -21,6 +21,8 @@ WINDOW = 5
 # Transformed statistics of a document and the smallest standard deviation assumed for each.
 STATISTICS = {"log_word_length": 0.05, "symbol_angle": 0.04, "capital_angle": 0.05, "repeat_angle": 0.08}
 _P = range(len(STATISTICS))
+# Cohort of the languages with too few documents for one of their own; the others are named by JSON objects.
+REST = "rest"
 
 
 def _let(value: Column, body) -> Column:
@@ -134,6 +136,12 @@ def _concentrated(rows: DataFrame, core: float, steps: int) -> DataFrame:
     return estimates
 
 
+def _widened(rows: DataFrame, large: DataFrame, wider: Column) -> DataFrame:
+    """Rows whose cohort is not among the large ones, moved to a wider cohort."""
+    found = rows.join(large.withColumn("large", F.lit(True)), "cohort", "left")
+    return found.withColumn("cohort", F.when(F.col("large"), F.col("cohort")).otherwise(wider)).drop("large")
+
+
 def judge_quality(
     docs: DataFrame, columns: list[str] | None = None, core: float = 0.5, outlier_share: float = 1e-5, least_cohort: int = 50, steps: int = 4
 ) -> DataFrame:
@@ -143,8 +151,10 @@ def judge_quality(
     ``text_statistics``, ``base_failed`` (fewer than 10 words, or over a fifth of them in
     repeated windows), ``distance`` (squared Mahalanobis) and ``kept``.  A document is kept
     if it passes the base rules and a normal cohort would hold one as far out with a chance of over ``outlier_share``.
-    Cohorts of fewer than ``least_cohort`` documents are pooled per language; where
-    even that pool is smaller, ``distance`` is null and the base rules decide.  Null
+    Cohorts of fewer than ``least_cohort`` documents are pooled per language, and languages
+    where even that pool is smaller form one cohort; if that is still smaller, its documents are
+    measured against those of all languages.  Only where the whole table has fewer that pass the base
+    rules is there nothing to measure against: ``distance`` is null and the base rules decide.  Null
     languages and sources are values of their own; an empty table gives no rows.
     """
     measured = docs.select(carried(docs, columns), F.struct("lang", "source").alias("of"), text_statistics(F.col("text")).alias("s"))
@@ -153,23 +163,28 @@ def judge_quality(
     # Only the numbers are stored; the verdicts read the texts once more, which is cheaper than a copy of them.
     sound = stored(rows.where("not base_failed").select("of", *STATISTICS), "text-statistics")
 
-    own, pooled = F.to_json("of"), F.to_json(F.struct(F.col("of.lang").alias("pool")))
-    large = stored(sound.groupBy(own.alias("own")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_cohort).select("own"), "cohorts")
-    cohort = lambda df: df.withColumn("own", own).join(large.withColumn("large", F.lit(True)), "own", "left").withColumn(
-        "cohort", F.when(F.col("large"), F.col("own")).otherwise(pooled)
-    )
-    sound = cohort(sound)
-    judged = stored(sound.groupBy("cohort").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_cohort).select("cohort"), "cohorts")
-    estimates = _concentrated(sound.join(judged, "cohort").select("cohort", *STATISTICS), core, steps)
+    levels = []
+    members = sound.withColumn("cohort", F.to_json("of"))
+    for wider in (F.to_json(F.struct(F.col("of.lang").alias("pool"))), F.lit(REST)):
+        large = members.groupBy("cohort").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_cohort)
+        levels.append((stored(large.select("cohort"), "cohorts"), wider))
+        members = _widened(members, *levels[-1])
+    if members.where(F.col("cohort") == REST).count() < least_cohort:
+        # Too few for an estimate of their own: all documents give it, if they are enough.
+        everyone = sound.withColumn("cohort", F.lit(REST)).where(F.lit(sound.count() >= least_cohort))
+        members = members.where(F.col("cohort") != REST).unionByName(everyone)
+    estimates = _concentrated(members.select("cohort", *STATISTICS), core, steps)
 
     df = len(STATISTICS)
     # The core alone understates the scatter of a normal cohort by this factor.
     shrunk = _chi_square(chi_square_quantile(core, df), df + 2) / core
     distance = _distance() * shrunk
     far = F.coalesce(F.col("distance") > chi_square_quantile(1 - outlier_share, df), F.lit(False))
+    placed = rows.withColumn("cohort", F.to_json("of"))
+    for level in levels:
+        placed = _widened(placed, *level)
     return (
-        cohort(rows)
-        .join(estimates, "cohort", "left")
+        placed.join(estimates, "cohort", "left")
         .withColumn("distance", F.when(~F.col("base_failed"), distance))
         .withColumn("kept", ~F.col("base_failed") & ~far)
         .select("doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance", "n_capitals")

@@ -114,10 +114,21 @@ def test_outliers_of_a_cohort_are_rejected(spark):
     rows += [(1000, prose().upper(), "xx", "rare"), (1001, "few words", "en", None), (1002, None, None, None)]
     got = {r["doc"]["doc_id"]: r for r in quality_rules.judge_quality(spark.createDataFrame(rows, DOCS)).collect()}
     assert all(got[i]["kept"] == bool(i % 3) for i in range(240))
-    assert got[1000]["kept"] and got[1000]["distance"] is None
+    assert not got[1000]["kept"] and not got[1000]["base_failed"]
     assert got[1001]["base_failed"] and got[1002]["base_failed"] and not got[1002]["kept"]
     assert len(got) == len(rows)
 
 
+def test_outliers_of_rare_languages_are_rejected(spark):
+    rng = np.random.default_rng(6)
+    prose = lambda: " ".join("".join(rng.choice(list("aeinrst"), rng.integers(2, 9))) for _ in range(120)).capitalize()
+    # Made-up texts in 20 languages of six documents each, one of them in capitals.
+    rows = [(i, prose() if i % 6 else prose().upper(), f"l{i // 6}", "web") for i in range(120)]
+    table = spark.createDataFrame(rows, DOCS)
+    assert {r["doc"]["doc_id"]: r["kept"] for r in quality_rules.judge_quality(table).collect()} == {i: i % 6 > 0 for i in range(120)}
+    few = quality_rules.judge_quality(table.where("doc_id < 12")).collect()
+    assert len(few) == 12 and all(r["kept"] and r["distance"] is None for r in few)
+
+
 def test_chi_square_quantile():
     assert quality_rules.chi_square_quantile(0.95, 4) == pytest.approx(9.4877, abs=1e-3)
