@@ -16,6 +16,8 @@ from spoofscan.llm.tables import carried, stored
 
 # Least corrected share of known n-grams for a text to count as written in a language.
 LEAST_LANGUAGE_SCORE = 0.3
+# Most document pieces in a training sequence, so that none is made of scraps only.
+MOST_DOCUMENTS = 64
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document piece with its place in a training sequence."""
-    return packing.pack_documents(docs, tokenizer_path(), with_ids=True)
+    return packing.pack_documents(docs, tokenizer_path(), max_documents=MOST_DOCUMENTS, with_ids=True)
 
 
 STAGES = [

@@ -1,6 +1,7 @@
 """The corpus stages on small and odd tables."""
 
 import os
+from collections import Counter
 
 import pytest
 
@@ -22,6 +23,13 @@ def test_stages_keep_the_columns_and_pack_what_is_left(spark, data_root, folder)
     assert {r[0] for r in packed.select("doc_id").collect()} == ids
 
 
+def test_sequences_hold_a_bounded_number_of_documents(spark):
+    docs = spark.createDataFrame([(i, "short text") for i in range(300)], "doc_id long, text string")
+    rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert {r["doc_id"] for r in rows} == set(range(300))
+    assert max(Counter(r["sequence_id"] for r in rows).values()) == corpus_pipeline.MOST_DOCUMENTS
+
+
 def test_stages_take_an_empty_table(spark, data_root):
     sf_dir = os.path.join(data_root, "sf0.001")
     docs = corpus_pipeline.documents(spark, sf_dir).limit(0)
