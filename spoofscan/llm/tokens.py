@@ -77,7 +77,11 @@ class TextEncoder:
             return np.array(self._whole(text), self.dtype)
         raw = text.encode()
         # Special tokens are matched before case is folded, so texts that may hold one keep their case.
-        words = (raw.lower() if self.any_case and b"<" not in raw else raw).split()
+        fold = self.any_case and b"<" not in raw
+        words = (raw.lower() if fold and raw.isascii() else raw).split()
+        if fold and not raw.isascii():
+            # Marks are composed with letters before case is folded, and some only with small letters.
+            words = [w.lower() if w.isascii() else w for w in words]
         missing = [w for w in set(words) if w not in self.known]
         if missing and len(self.known) + len(missing) > self.max_words:
             self.known.clear()

@@ -12,7 +12,7 @@ from spoofscan.llm.packing import pack_documents, plan_sequences
 from spoofscan.llm.token_files import read_token_files, write_token_files
 from spoofscan.llm.tokens import TextEncoder
 
-ODD_TEXTS = ["", " ", "A  b\tc\n\nd", "It's 1234 o'clock!!", "<|endoftext|> and <|ENDOFTEXT|>", "ΣΑΣ Çé é  x y", "\x00\x1c\x85z", "日本語 text", "a" * 500, "i̇İ ß", "élàße, ÉTÉ. été. e\u0301te\u0301, ªº ñí,"]
+ODD_TEXTS = ["", " ", "A  b\tc\n\nd", "It's 1234 o'clock!!", "<|endoftext|> and <|ENDOFTEXT|>", "ΣΑΣ Çé é  x y", "\x00\x1c\x85z", "日本語 text", "a" * 500, "i̇İ ß", "élàße, ÉTÉ. été. e\u0301te\u0301, ªº ñí,", "H\u0331 J\u030c T\u0308 W\u030a Y\u030a h\u0331 AT\u0308a"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
