@@ -11,7 +11,10 @@ Each module holds one operator that takes and returns DataFrames:
 * ``grading`` - ordinal regression on graded ratings;
 * ``versions`` - set-difference fingerprints that name the paragraphs two versions differ in;
 * ``token_files`` - flat token files with 64-bit offsets;
-* ``warc`` - a content-addressed archive of web records.
+* ``warc`` - a content-addressed archive of web records;
+* ``sentence_pieces`` - SentencePiece ids and texts, each distinct word segmented once;
+* ``conversations`` - least-cost repair of conversations with lost or mislabelled turns;
+* ``merkle`` - a digest tree over a table with a proof for every row.
 
 ``queries`` applies them to the tables of a data folder.  Rows may hold nulls in
 any column, and input columns that an operator does not name never clash with

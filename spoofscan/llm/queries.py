@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spoofscan.llm import grading, language, licenses, mixing, packing, quality_rules, simhash, token_files, warc
+from spoofscan.llm import grading, language, licenses, mixing, packing, quality_rules, sentence_pieces, simhash, token_files, warc
 from spoofscan.sources.tables import fresh_work_dir, read_table
 
 # Shares of the training tokens by domain of the labelled table.
@@ -115,3 +115,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         warc.header_field("header", "WARC-Type").alias("record_type"),
         refers_to.cast(read.schema["record_id"].dataType).alias("refers_to"),
     )
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as digests."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = documents(spark, data_dir).select("doc_id", sentence_pieces.encode("text", model).alias("ids"))
+    rows = encoded.select("doc_id", "ids", sentence_pieces.decode("ids", model).alias("decoded"))
+    return rows.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
