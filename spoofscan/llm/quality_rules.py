@@ -142,6 +142,12 @@ def _widened(rows: DataFrame, large: DataFrame, wider: Column) -> DataFrame:
     return found.withColumn("cohort", F.when(F.col("large"), F.col("cohort")).otherwise(wider)).drop("large")
 
 
+def measured(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """``doc`` (the named input columns), ``of`` (language and source) and the columns of ``text_statistics``."""
+    found = docs.select(carried(docs, columns), F.struct("lang", "source").alias("of"), text_statistics(F.col("text")).alias("s"))
+    return found.select("doc", "of", "s.*")
+
+
 def judge_quality(
     docs: DataFrame, columns: list[str] | None = None, core: float = 0.5, outlier_share: float = 1e-5, least_cohort: int = 50, steps: int = 4
 ) -> DataFrame:
@@ -157,11 +163,10 @@ def judge_quality(
     rules is there nothing to measure against: ``distance`` is null and the base rules decide.  Null
     languages and sources are values of their own; an empty table gives no rows.
     """
-    measured = docs.select(carried(docs, columns), F.struct("lang", "source").alias("of"), text_statistics(F.col("text")).alias("s"))
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    rows = measured.select("doc", "of", "s.*").withColumn("base_failed", failed).select("*", *_transformed())
-    # Only the numbers are stored; the verdicts read the texts once more, which is cheaper than a copy of them.
-    sound = stored(rows.where("not base_failed").select("of", *STATISTICS), "text-statistics")
+    # Filters apply to what is read back: below the statistics they would evaluate them again.
+    rows = stored(measured(docs, columns), "text-statistics")
+    rows = rows.withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))).select("*", *_transformed())
+    sound = rows.where("not base_failed").select("of", *STATISTICS)
 
     levels = []
     members = sound.withColumn("cohort", F.to_json("of"))

@@ -1,6 +1,7 @@
 """Licence search, version fingerprints, language and quality rules against plain computation."""
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -45,6 +46,43 @@ def test_edited_notices_next_to_better_ones_are_found():
     assert sorted((m["first_word"], m["n_words"], m["edits"]) for m in matches) == [(0, 4, 1), (6, 4, 0), (10, 4, 2), (14, 4, 1)]
 
 
+def _distance(notice, text):
+    """Fewest edits between the notice and any part of the text that starts and ends with whole words."""
+    at = {0} | {i + 1 for i, c in enumerate(text) if c == " "}
+    row = [0]
+    for i in range(1, len(text) + 1):
+        row.append(0 if i in at else row[-1] + 1)
+    for c in notice:
+        new = [row[0] + 1]
+        for i, d in enumerate(text):
+            new.append(min(new[-1] + 1, row[i + 1] + 1, row[i] + (c != d)))
+        row = new
+    return min(v for i, v in enumerate(row) if i == len(text) or text[i] == " ")
+
+
+def test_edited_notices_equal_a_plain_search():
+    rng = np.random.default_rng(8)
+    notice = next(n for n in licenses.NOTICES if n.words == "mozilla public license")
+    for _ in range(300):
+        letters = list("under the mozilla public license terms")
+        for _ in range(rng.integers(0, 5)):
+            at = rng.integers(len(letters))
+            letters[at : at + rng.integers(0, 2)] = rng.choice(list("aeilpz"), rng.integers(0, 2))
+        text = " ".join("".join(letters).split())
+        found = [m["edits"] for m in licenses.scan(text, [notice])[1]]
+        assert found == [d for d in [_distance(notice.words, text)] if d <= notice.edits]
+
+
+def test_time_grows_with_the_number_of_notices():
+    seconds = []
+    for n in (5000, 80000):
+        start = time.process_time()
+        words, matches = licenses.scan("cc by " * n, licenses.NOTICES)
+        seconds.append(time.process_time() - start)
+        assert (words, len(matches), matches[-1]["first_word"]) == (2 * n, n, 2 * n - 2)
+    assert seconds[1] < 100 * seconds[0] + 1
+
+
 def test_notices_with_too_many_edits_are_not_found():
     assert licenses.scan("a mild licence for apes, by cc", licenses.NOTICES)[1] == []
 
@@ -81,6 +119,18 @@ def test_language_of_held_out_documents(spark, docs):
     assert docs.limit(1).select(language.identify(nothing)["lang_pred"]).first()[0] == "und"
 
 
+def test_hundreds_of_languages_are_learnt(spark):
+    rng = np.random.default_rng(9)
+    words = ["".join(w) for w in rng.choice(list("abcdefghijklmnopqrstuvwxyz"), (3000, 6))]
+    # Made-up languages of ten words each.
+    texts = [(10 * i + k, " ".join(rng.choice(words[10 * i : 10 * i + 10], 30)), f"l{i}") for i in range(300) for k in range(3)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    model = language.learn_filter(table.where("doc_id % 10 > 0"), slot_bits=16)
+    assert len(model.languages) == 300
+    rows = table.where("doc_id % 10 = 0").select("lang", language.identify(model)["lang_pred"].alias("p")).collect()
+    assert len(rows) == 300 and np.mean([r["lang"] == r["p"] for r in rows]) > 0.97
+
+
 def test_filter_returns_all_languages_that_know_an_ngram():
     known = {f"l{i:02d}": np.arange(i * 50, i * 50 + 100, dtype=np.uint64) for i in range(11)}
     model = language.LanguageFilter.build(known, 16)
@@ -106,6 +156,11 @@ def test_statistics_equal_plain_computation(spark, docs, texts):
     assert {r["doc_id"]: tuple(r["s"])[:5] for r in rows} == {i: _statistics(t) for i, t in (texts | odd).items()}
 
 
+def test_statistics_stand_once_in_the_plan(spark, docs):
+    plan = quality_rules.measured(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[#*$%&|<>]") == 1
+
+
 def test_outliers_of_a_cohort_are_rejected(spark):
     rng = np.random.default_rng(5)
     prose = lambda: " ".join("".join(rng.choice(list("aeinrst"), rng.integers(2, 9))) for _ in range(120)).capitalize()
