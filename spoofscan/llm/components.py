@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
     state, before = stored(edges, "component-edges"), None
     while True:
-        now = state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
+        # Two 64-bit checksums tell whether any edge changed.
+        now = state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20)")), F.bit_xor(F.xxhash64("b", "a", F.lit(1)))).first()
         if now == before or not now[0]:
             break
         before, state = now, stored(_small_star(_large_star(state)), "component-edges")
