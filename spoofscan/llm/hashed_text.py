@@ -51,15 +51,20 @@ class Sample:
 
 
 def labelled_sample(docs: DataFrame, labelled: DataFrame, label: str, most: int) -> Sample:
-    """Up to ``most`` labelled documents, chosen by a hash of their id, as features on the driver."""
+    """Up to ``most`` labelled documents, chosen by a hash of their id, as features on the driver.
+
+    Rows that share an id count one by one, in an order that follows from their values.
+    """
+    order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("label")]
     chosen = labelled.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).alias("label"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most)
+    chosen = chosen.orderBy(*order).limit(most)
 
     @F.pandas_udf("binary")
     def buckets(texts: pd.Series) -> pd.Series:
         return pd.Series([features(t).tobytes() for t in texts], dtype=object)
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", buckets("text").alias("buckets")).limit(2 * most).collect()
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(*order, F.xxhash64("text")).limit(most)
+    rows = texts.select("label", buckets("text").alias("buckets")).collect()
     return Sample([np.frombuffer(r["buckets"], np.int32) for r in rows], [r["label"] for r in rows])
 
 

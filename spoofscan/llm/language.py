@@ -23,7 +23,6 @@ UNKNOWN = "und"
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 # The eight bits of every byte, most significant first.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
-MAX_LANGUAGES = 200
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -67,12 +66,9 @@ class LanguageFilter:
         return np.clip((share - self.by_chance) / (1 - self.by_chance), 0, 1)
 
 
-def _by_language(rows: DataFrame, total: Column) -> Column:
-    """A per-language total as a literal look-up; one row per language reaches the driver."""
-    found = rows.groupBy("lang").agg(total.alias("n")).limit(MAX_LANGUAGES + 1).collect()
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    return F.create_map(*[F.lit(v) for r in found for v in r])[F.col("lang")] if found else F.lit(1)
+def _with_total(rows: DataFrame, total: Column) -> DataFrame:
+    """Add ``total`` of each row's language."""
+    return rows.join(rows.groupBy("lang").agg(total.alias("total")), "lang")
 
 
 def learn_filter(labelled: DataFrame, texts_per_language: int = 20_000, least_share: float = 1e-5, slot_bits: int = 21) -> LanguageFilter:
@@ -80,11 +76,12 @@ def learn_filter(labelled: DataFrame, texts_per_language: int = 20_000, least_sh
 
     Each language is fitted on about ``texts_per_language`` whole texts, chosen by a hash.
     Its filter holds the n-grams that make up at least ``least_share`` of the
-    n-grams read, so no language can have more than ``1 / least_share`` of them.
+    n-grams read, so no language can have more than ``1 / least_share`` of them.  The
+    masks take ``2 ** slot_bits`` bytes for every eight languages.
     """
     rows = labelled.where("lang is not null and text is not null")
-    texts = _by_language(rows.select("lang"), F.count(F.lit(1)))
-    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) * texts < texts_per_language << 20
+    sizes = stored(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("total")), "language-texts")
+    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) * F.col("total") < texts_per_language << 20
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -92,9 +89,9 @@ def learn_filter(labelled: DataFrame, texts_per_language: int = 20_000, least_sh
                 grams, n = np.unique(np.concatenate([ngrams(t) for t in group]), return_counts=True)
                 yield pd.DataFrame({"lang": lang, "gram": grams.astype(np.int64), "n": n})
 
-    counts = rows.where(chosen).select("lang", "text").mapInPandas(count, "lang string, gram long, n long")
+    counts = rows.join(F.broadcast(sizes), "lang").where(chosen).select("lang", "text").mapInPandas(count, "lang string, gram long, n long")
     counts = stored(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "ngram-counts")
-    common = counts.where(F.col("n") >= _by_language(counts, F.sum("n")) * least_share)
+    common = _with_total(counts, F.sum("n")).where(F.col("n") >= F.col("total") * least_share)
     packed = common.groupBy("lang").agg(F.collect_list("gram").alias("grams")).collect()
     return LanguageFilter.build({r["lang"]: np.array(r["grams"], np.uint64) for r in packed}, slot_bits)
 

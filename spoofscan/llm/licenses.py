@@ -7,6 +7,7 @@ does bounded-error matching verify the edits and find the span.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -97,16 +98,17 @@ def scan(value: str | None, notices: list[Notice]) -> tuple[int, list[dict]]:
     """Number of words of a text and its matches."""
     words = (value or "").encode().lower().translate(_WORDS).split()
     text = f" {b' '.join(words).decode()} "
-    matches = []
+    matches, spaces = [], []
     for notice in notices:
         exact = [at + 1 for at in _places(text, f" {notice.words} ")]
         spans = [(at, at + len(notice.words), 0) for at in exact]
         if notice.edits:
             spans += _edited(_masked(text, exact, len(notice.words)), notice)
+        spaces = spaces or (_places(text, " ") if spans else [])
         for start, end, edits in spans:
-            first = text.count(" ", 0, start) - 1
+            first = bisect_left(spaces, start) - 1
             matches.append(
-                {"label": notice.label, "notice": notice.words, "first_word": first, "n_words": text.count(" ", start, end) + 1,
+                {"label": notice.label, "notice": notice.words, "first_word": first, "n_words": bisect_left(spaces, end) - first,
                  "edits": edits, "similarity": 1 - edits / len(notice.words), "found": text[start:end]}
             )
     return len(words), matches
@@ -120,7 +122,8 @@ def license_notices(docs: DataFrame, notices: list[Notice] = NOTICES) -> DataFra
     and ``n_words`` of its span, the words ``found``, the number of ``edits``
     (characters inserted, deleted or replaced) and ``similarity`` from 0 to 1.  Every exact place
     is reported, and every edited one that overlaps no place of the notice with fewer edits or,
-    with as many, further left.  Null texts have no words.
+    with as many, further left.  Null texts have no words, long texts are searched whole, repeated rows
+    are each reported, and an empty table gives no rows.
     """
     match = "struct<label: string, notice: string, first_word: long, n_words: long, edits: int, similarity: double, found: string>"
 

@@ -8,6 +8,8 @@ sum over the documents and the rates follow from the short list of steps taken.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -55,6 +57,7 @@ def solve_rates(rows: DataFrame, targets: np.ndarray, tolerance: float, most_ste
 
     Rates start at 1.  The gradient is scaled by the spread of the domains over the
     documents whose rate is above zero; a step that leaves the totals further off is halved.
+    A warning tells how far the totals are off if ``most_steps`` do not suffice.
     """
     k, best, steps = range(len(targets)), np.inf, []
     posterior = [F.col("posterior")[i] for i in k]
@@ -71,6 +74,8 @@ def solve_rates(rows: DataFrame, targets: np.ndarray, tolerance: float, most_ste
         if error <= tolerance * targets.sum():
             break
         steps.append(np.linalg.pinv(spread, hermitian=True) @ missed)
+    else:
+        logging.getLogger(__name__).warning("after %s steps the domains' tokens still miss their targets by %.2g of all tokens", most_steps, best / targets.sum())
     return steps
 
 

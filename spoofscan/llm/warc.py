@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 END = b"\r\n\r\n"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -31,14 +32,15 @@ def header_field(header: str, name: str) -> Column:
     return F.when(F.col(header).contains(f"\r\n{name}: "), found)
 
 
-def warc_records(pages: DataFrame, id_column: str, uri_column: str, body_column: str, least_bytes: int = 0) -> DataFrame:
+def warc_records(pages: DataFrame, id_column: str, uri_column: str, body_column: str, least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """One WARC record per page: ``record_id, header, payload, sha256``.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with
     the smallest id is a response and the others are revisits that refer to it;
     smaller payloads are always responses.  Null bodies are empty, null ids sort
     last (pages that share their smallest id are all responses), and line breaks
-    in an address are percent-encoded.
+    in an address are percent-encoded.  ``date`` is the capture time that all records
+    state.  Repeated rows give a record each, payloads of any size are kept whole, and an empty table gives no records.
     """
     payload = F.coalesce(F.col(f"`{body_column}`").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col(f"`{id_column}`").alias("record_id"), F.col(f"`{uri_column}`").cast("string").alias("uri"), payload.alias("payload"))
@@ -54,10 +56,11 @@ def warc_records(pages: DataFrame, id_column: str, uri_column: str, body_column:
         F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: "),
         _record_uri(F.col("record_id")),
+        F.lit(f"\r\nWARC-Date: {date}"),
         F.when(F.col("uri").isNotNull(), F.concat(F.lit("\r\nWARC-Target-URI: "), uri)).otherwise(""),
         F.lit("\r\nWARC-Payload-Digest: sha1:"),
         base32_sha1(F.col("payload")),
-        F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: "), _record_uri(F.col("first_id")))).otherwise(""),
+        F.when(revisit, F.concat(F.lit(f"\r\nWARC-Profile: {SAME_PAYLOAD}\r\nWARC-Refers-To: "), _record_uri(F.col("first_id")))).otherwise(""),
         F.lit("\r\nContent-Length: "),
         size.cast("string"),
         F.lit("\r\n\r\n"),

@@ -105,6 +105,40 @@ def test_archive_gives_back_every_record(spark, tmp_path):
     assert "\r\nX:" not in got[2]["header"]
 
 
+def _parsed(record):
+    """Version line, named fields and block of a record, read as the format lays them out."""
+    head, _, rest = record.partition(b"\r\n\r\n")
+    version, *lines = head.decode().split("\r\n")
+    fields = dict(line.split(": ", 1) for line in lines)
+    assert len(fields) == len(lines) and rest[int(fields["Content-Length"]) :] == b"\r\n\r\n"
+    return version, fields
+
+
+def test_records_hold_every_required_field(spark, tmp_path):
+    pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
+    warc.write_archive(warc.warc_records(pages, "page_id", "url", "html", date="2024-02-03T04:05:06Z"), f"{tmp_path}/dated")
+    for row in warc.read_archive(spark, f"{tmp_path}/dated").collect():
+        version, fields = _parsed(bytes(row["record"]))
+        assert version == "WARC/1.1" and fields["WARC-Date"] == "2024-02-03T04:05:06Z"
+        assert {"WARC-Record-ID", "WARC-Type", "Content-Length"} <= fields.keys()
+        assert ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit")
+    assert warc.warc_records(pages.limit(0), "page_id", "url", "html").count() == 0
+
+
+def test_labelled_samples_do_not_depend_on_partitions(spark):
+    rows = [(i // 3, f"word{i % 7} text{i}") for i in range(90)]
+    labelled = spark.createDataFrame([(i, str(i % 2)) for i in range(30)] + [(4, "1")], "doc_id long, domain string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    samples = [hashed_text.labelled_sample(d, labelled, "domain", 20) for d in (docs, docs.repartition(7))]
+    assert len(samples[0].labels) == 20 and all((a == b).all() for a, b in zip(*[(s.labels, s.owner, s.feature) for s in samples]))
+
+
+def test_missed_targets_are_reported(spark, caplog):
+    rows = spark.createDataFrame([(10, [1.0, 0.0]), (10, [0.9, 0.1])], "n_tokens long, posterior array<double>")
+    mixing.solve_rates(rows, np.array([1.0, 19.0]), 1e-6, 1)
+    assert "miss their targets" in caplog.text
+
+
 def test_small_payloads_are_never_revisits(spark):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
     assert warc.warc_records(pages, "page_id", "url", "html", least_bytes=5).where("header like '%revisit%'").count() == 0
