@@ -8,14 +8,11 @@ from __future__ import annotations
 import os
 import sys
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ["rx_obs", "rx_obs_test", "fleet_obs", "holdout_scores", "log_scores", "saved_codes", "saved_features"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -35,10 +32,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t)}.parquet')")
-    return con

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+import os
 
+import duckdb
 import numpy as np
 import pandas as pd
 
+TABLES = ["rx_obs", "rx_obs_test", "fleet_obs", "holdout_scores", "log_scores", "saved_codes", "saved_features"]
 REL_TOL = 1e-9
 ABS_TOL = 1e-9
 
@@ -59,3 +62,11 @@ def assert_same(spark_df, expected: pd.DataFrame) -> None:
     a, b = rows(got), rows(expected)
     diffs = [(x, y) for x, y in zip(a, b) if not all(same_value(u, v) for u, v in zip(x, y))]
     assert not diffs, diffs[:3]
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with the tables of a data folder as views."""
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t)}.parquet')")
+    return con
