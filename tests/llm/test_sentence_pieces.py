@@ -8,7 +8,7 @@ import sentencepiece
 from spoofscan.llm import sentence_pieces
 
 # Made-up texts with marks, runs of spaces, bytes without a piece and a word longer than the table keeps.
-ODD_TEXTS = ["", " ", "  ", "a ", " a", "a  b", "▁x", "x▁ y ▁", "\x00 a\tb\n\n c", "<s> x</s><unk>", "é́ ﬁ 🙂🙂  ", "z" * 500 + " " + "yz" * 300, "word " * 3000]
+ODD_TEXTS = ["", " ", "  ", "a ", " a", "a  b", "▁x", "x▁ y ▁", "\x00 a\tb\n\n c", "<s> x</s><unk>", "é́ ﬁ 🙂🙂  ", "z" * 500 + " " + "yz" * 300, "word " * 3000, "one\n two\n\nthree\n", "\none", "one \ntwo", "a\n▁b", "\n"]
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +20,7 @@ def test_ids_equal_whole_text_encoding(texts, model_path):
     table, model = sentence_pieces.WordTable(model_path, most_words=300), sentencepiece.SentencePieceProcessor(model_file=model_path)
     assert table.by_word
     for text in [*texts.values(), *ODD_TEXTS]:
-        assert table.encode(text) == model.encode(text or "")
+        assert table.encode(text).tolist() == model.encode(text or "")
     assert all(len(w) <= table.longest for w in table.known)
 
 
