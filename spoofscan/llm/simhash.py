@@ -122,8 +122,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3, co
 
     Returns one row per input row: ``doc`` (a struct of the named input columns, default all),
     ``fingerprint`` (long), ``group_key`` (the group's smallest fingerprint) and
-    ``component_id`` (the group's smallest non-null ``doc_id``; null if it has none), and ``row``,
-    a number of its own.  Null texts and texts without words have fingerprint zero and form a group, repeated
+    ``component_id`` (the group's smallest non-null ``doc_id``; null if it has none).  Null texts and texts without words have fingerprint zero and form a group, repeated
     rows share one, texts of any length count whole, and an empty table gives no rows.
     """
 
@@ -131,21 +130,18 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3, co
     def fingerprints(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    marked = docs.select(carried(docs, columns), F.col("doc_id").alias("id"), fingerprints("text").alias("fingerprint"), F.monotonically_increasing_id().alias("row"))
-    rows = stored(marked, "fingerprints")
+    marked = docs.select(carried(docs, columns), F.col("doc_id").alias("id"), fingerprints("text").alias("fingerprint"))
+    # A second fingerprint of each text is cheaper than a stored copy of it.
+    rows = marked if "text" in (columns or docs.columns) else stored(marked, "fingerprints")
     distinct = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct-fingerprints")
     components = connected_components(linked_fingerprints(distinct, radius)).withColumnRenamed("node", "fingerprint")
     keyed = distinct.join(components, "fingerprint", "left").withColumn("group_key", F.coalesce("component", "fingerprint")).drop("component")
     least = keyed.groupBy("group_key").agg(F.min("id").alias("component_id"))
     named = keyed.drop("id").join(least, "group_key")
-    return rows.drop("id").join(named, "fingerprint").select("doc", "fingerprint", "group_key", "component_id", "row")
+    return rows.drop("id").join(named, "fingerprint").select("doc", "fingerprint", "group_key", "component_id")
 
 
 def one_per_group(groups: DataFrame) -> DataFrame:
     """One input row of each group: the smallest non-null ``doc_id``, ties by a hash of the text."""
-    order = F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id"), F.xxhash64("doc.text"), F.col("row"))
-    keys = groups.select("group_key", "row", order.alias("order"))
-    # The documents themselves only meet the numbers of those to drop.
-    first = keys.groupBy("group_key").agg(F.min("order").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    dropped = keys.join(first, "group_key").where("order > first").select("row")
-    return groups.join(stored(dropped, "near-duplicates"), "row", "left_anti").select("doc.*")
+    order = F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id"), F.xxhash64("doc.text"))
+    return groups.groupBy("group_key").agg(F.min_by("doc", order).alias("doc")).select("doc.*")

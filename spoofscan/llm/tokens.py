@@ -20,14 +20,15 @@ class TextEncoder:
     """Encodes texts as unsigned integer arrays, without special tokens added.
 
     If white space only separates words for the tokenizer, each distinct word is encoded once
-    and looked up afterwards, at most ``max_words`` at a time.  Other tokenizers see whole texts.
+    and looked up afterwards, at most ``max_words`` at a time: when half of them are new, those not used since go.  Other tokenizers see whole texts.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.max_words = max_words
         self.known: dict[bytes, bytes] = {}
+        self.old: dict[bytes, bytes] = {}
         whole = [self._whole(s) for s in _SPACED]
         self.by_word = whole == [[i for w in s.split() for i in self._whole(w)] for s in _SPACED]
         # Lower-case words need none of the tokenizer's clean-up and can go straight to its model.
@@ -83,11 +84,11 @@ class TextEncoder:
             # Marks are composed with letters before case is folded, and some only with small letters.
             words = [w.lower() if w.isascii() else w for w in words]
         missing = [w for w in set(words) if w not in self.known]
-        if missing and len(self.known) + len(missing) > self.max_words:
-            self.known.clear()
-            missing = list(set(words))
+        if missing and len(self.known) + len(missing) > self.max_words // 2:
+            self.old, self.known, missing = self.known, {}, list(set(words))
         if missing:
-            self._learn(missing)
+            self.known.update((w, self.old[w]) for w in missing if w in self.old)
+            self._learn([w for w in missing if w not in self.old])
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.dtype)
 
 
