@@ -46,8 +46,8 @@ def engineered_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.engineer_features(raw_train(spark, data_dir))
 
 
-def engineered_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.engineer_features(raw_test(spark, data_dir))
+def engineered_test(spark: SparkSession, data_dir: str, keep_series: bool = False) -> DataFrame:
+    return features.engineer_features(raw_test(spark, data_dir), keep_series=keep_series)
 
 
 # --- cleaning -----------------------------------------------------------------

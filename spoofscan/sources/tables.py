@@ -93,6 +93,15 @@ def mark_version(spark: SparkSession, root: str, version: int) -> None:
     spark.createDataFrame([(version,)], "committed long").coalesce(1).write.mode("overwrite").parquet(marker)
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """All versions with a complete marker, in ascending order."""
+    commits = os.path.join(root, "commits")
+    if not table_exists(spark, commits):
+        return []
+    rows = spark.read.schema("committed long, version long").parquet(commits).where("committed is not null").select("committed").distinct()
+    return sorted(r["committed"] for r in rows.collect())
+
+
 def newest_version(spark: SparkSession, root: str) -> int | None:
     """The highest version with a complete marker; a half-written marker holds no row."""
     commits = os.path.join(root, "commits")
