@@ -18,7 +18,7 @@ stitch the buckets together through small per-bucket summaries:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Width of the time buckets that split a series, in units of the order column.
@@ -33,6 +33,9 @@ BROADCAST_KEY_LIMIT = 100_000
 # Rows without a receiver time (time 0) that share a bucket.
 UNTIMED_ROWS = 1_000_000
 
+# Dense numbering sums the counts of 2 ** 12 neighbouring buckets first.
+BUCKET_GROUP_BITS = 12
+
 # Distance of the time buckets from 0, which leaves room for the buckets of rows without a time.
 _TIMED_FROM = float(1 << 40)
 
@@ -136,6 +139,11 @@ def attach_series_statistics(df: DataFrame, key: str, columns: list[str], limit:
     return join_small_by_key(df, stats, key, limit)
 
 
+def _sum_before(order: WindowSpec) -> Column:
+    """Sum of ``_n`` over the rows before this one."""
+    return F.coalesce(F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
 def dense_order_ids(
     df: DataFrame,
     key: str,
@@ -145,19 +153,22 @@ def dense_order_ids(
 ) -> DataFrame:
     """Number rows 0..n-1 by (key ascending with nulls last, then ``order``).
 
-    Rows are counted per (key, bucket); a window over that small count table
-    turns counts into starting offsets; each row's id is its bucket's offset
-    plus its rank inside the bucket.  No step puts all rows in one task, and
+    Rows are counted per (key, bucket).  Prefix sums over keys, over groups of neighbouring buckets and
+    within each group turn the counts into starting offsets; each row's id is its bucket's offset
+    plus its rank inside the bucket.  No step puts all rows or all buckets in one task, and
     the result does not depend on partitioning or file layout.
     """
     data = df.withColumn("_bucket", bucket)
-    counts = data.groupBy(F.col(key).alias("_okey"), F.col("_bucket").alias("_obucket")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    running = Window.orderBy(F.col("_okey").asc_nulls_last(), "_obucket").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    offsets = counts.select("_okey", "_obucket", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
+    counts = data.groupBy(F.col(key).alias("_okey"), F.col("_bucket").alias("_obucket")).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = counts.withColumn("_group", F.shiftright("_obucket", BUCKET_GROUP_BITS))
+    groups = grouped.groupBy("_okey", "_group").agg(F.sum("_n").alias("_n"))
+    # One row per key.
+    keys = groups.groupBy("_okey").agg(F.sum("_n").alias("_n")).select("_okey", _sum_before(Window.orderBy(F.col("_okey").asc_nulls_last())).alias("_key_start"))
+    groups = groups.select("_okey", "_group", _sum_before(Window.partitionBy("_okey").orderBy("_group")).alias("_group_start"))
+    starts = groups.alias("g").join(keys.alias("k"), F.col("g._okey").eqNullSafe(F.col("k._okey"))).select("g._okey", "_group", (F.col("_key_start") + F.col("_group_start")).alias("_start"))
+    within = grouped.withColumn("_within", _sum_before(Window.partitionBy("_okey", "_group").orderBy("_obucket")))
+    same_group = F.col("w._okey").eqNullSafe(F.col("s._okey")) & (F.col("w._group") == F.col("s._group"))
+    offsets = within.alias("w").join(starts.alias("s"), same_group).select("w._okey", "_obucket", (F.col("_start") + F.col("_within")).alias("_offset"))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order)
     on = F.col(key).eqNullSafe(F.col("_okey")) & (F.col("_bucket") == F.col("_obucket"))
     numbered = data.join(offsets, on).withColumn(
