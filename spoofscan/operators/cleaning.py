@@ -46,10 +46,14 @@ def valid_observations(raw: DataFrame) -> DataFrame:
     return drop_dead_epochs(coerce_numeric(raw))
 
 
+def is_known(raw: DataFrame, column: str) -> Column:
+    """True where a raw measurement is a finite number, not missing or junk that would read as 0."""
+    value, data_type = F.col(column), raw.schema[column].dataType
+    return value.isNotNull() & ~unreadable(value, data_type) & ~is_infinite(read_number(value, data_type))
+
+
 def has_known_time(raw: DataFrame) -> Column:
-    """True where a raw row's receiver time is a finite number, not missing or junk that would read as 0."""
-    time, data_type = F.col("RX_time"), raw.schema["RX_time"].dataType
-    return time.isNotNull() & ~unreadable(time, data_type) & ~is_infinite(read_number(time, data_type))
+    return is_known(raw, "RX_time")
 
 
 # A letter and one or two digits, such as "G7", with spaces or tabs around them.

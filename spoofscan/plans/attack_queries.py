@@ -7,8 +7,9 @@ several receivers in one table.  The ``*_SQL`` constants restate the results in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spoofscan.operators import attacks, cleaning
+from spoofscan.operators import attacks, cleaning, fleet, smoothing
 from spoofscan.plans.jobs import write_table
 from spoofscan.plans.sql_text import valid_cte
 from spoofscan.sources.tables import output_dir, read_table
@@ -61,6 +62,32 @@ FROM x JOIN v ON v.PRN = x.PRN AND v.RX_time BETWEEN a AND b GROUP BY ALL
 """
 
 
+def fleet_integrity_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast range and phase part per receiver, satellite and minute, beside the other receivers' median."""
+    raw = read_table(spark, data_dir, "fleet_obs")
+    known = cleaning.is_known(raw, "RX_time") & cleaning.is_known(raw, "Pseudorange_m") & cleaning.is_known(raw, "Carrier_phase")
+    return fleet.range_drifts(cleaning.valid_observations(raw.where(F.col("PRN").isNotNull() & known)))
+
+
+FLEET_INTEGRITY_MONITOR_SQL = f"""
+WITH k AS (SELECT * FROM fleet_obs WHERE PRN IS NOT NULL AND isfinite(RX_time) AND isfinite(Pseudorange_m) AND isfinite(Carrier_phase)),
+{valid_cte('k', ['receiver', 'spoofed'])},
+m AS (SELECT receiver, PRN, floor(RX_time / 60)::BIGINT AS minute, count(*) AS rows, count(*) FILTER (WHERE spoofed = 1) AS spoofed,
+             median(Pseudorange_m + 0.190293672798e0 * Carrier_phase) AS level FROM v GROUP BY ALL),
+d AS (SELECT receiver, PRN, minute, rows, spoofed, (level - lag(level) OVER s) / (60 * (minute - lag(minute) OVER s)) AS drift
+      FROM m WINDOW s AS (PARTITION BY receiver, PRN ORDER BY minute))
+SELECT d.*, median(o.drift) AS fleet_drift
+FROM d LEFT JOIN d o ON o.PRN = d.PRN AND o.minute = d.minute AND o.receiver <> d.receiver GROUP BY ALL
+"""
+
+
+def smooth_attack_scores(spark: SparkSession, data_dir: str, neutral: float = smoothing.NEUTRAL_SCORE, memory: float = smoothing.MEMORY) -> DataFrame:
+    """Scores of the whole log with the attack probability that the scores around them support."""
+    places = read_table(spark, data_dir, "rx_obs").select("row_id", "PRN", "RX_time")
+    scored = read_table(spark, data_dir, "log_scores").join(places, "row_id", "left")
+    return smoothing.smooth_scores(scored, neutral, memory).select("row_id", "PRN", "p", "p_attack")
+
+
 def repair_observation_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled log with one spelling per satellite and no repeated rows, written for the feature job."""
     path = output_dir(spark, data_dir, "repaired-log")

@@ -2,15 +2,18 @@
 
 These read scores a model gave held-out rows and answer how good a decision
 threshold is: confusion counts, weighted F1, the 60-threshold sweep, the best
-threshold, log loss and per-satellite errors.
+threshold, log loss, per-satellite errors, calibrated probabilities and a comparison with another detector.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spoofscan.operators import calibration, comparison
 from spoofscan.operators import evaluation as ev
-from spoofscan.sources.tables import read_table
+from spoofscan.plans.jobs import write_table
+from spoofscan.sources.tables import output_dir, read_table
 
 SCORES_TABLE = "holdout_scores"
 
@@ -160,3 +163,66 @@ def per_satellite_holdout_errors(spark: SparkSession, data_dir: str, t: float =
 PER_SATELLITE_HOLDOUT_ERRORS_SQL = f"""
 SELECT PRN, count(*)::BIGINT AS rows, {_cells_sql('0.18e0')} FROM holdout_scores GROUP BY PRN
 """
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out scores with the probability of spoofing that their labels support; NaN scores are left out.
+
+    The steps of the fit are written as a table for later scoring runs.
+    """
+    scores = holdout_scores(spark, data_dir).where(~F.isnan("p"))
+    path = output_dir(spark, data_dir, "calibration")
+    write_table(calibration.fit_calibration(scores), path)
+    return calibration.calibrated(scores.select("row_id", "p"), spark.read.parquet(path))
+
+
+# The fit at one score is the largest, over all ranges that begin at or below it, of the smallest average of such a range.
+CALIBRATE_SCORES_SQL = """
+WITH h AS (SELECT p + 0e0 AS s, count(*) AS n, count(*) FILTER (WHERE spoofed = 1) AS y FROM holdout_scores WHERE NOT isnan(p) GROUP BY 1),
+c AS (SELECT s, n, y, sum(n) OVER (ORDER BY s) AS upto_n, sum(y) OVER (ORDER BY s) AS upto_y FROM h),
+m AS (SELECT b.s, min((b.upto_y - a.upto_y + a.y)::DOUBLE / (b.upto_n - a.upto_n + a.n)) OVER (PARTITION BY a.s ORDER BY b.s DESC) AS least
+      FROM c a JOIN c b ON a.s <= b.s),
+f AS (SELECT s, max(least) AS p_calibrated FROM m GROUP BY s)
+SELECT row_id, p, p_calibrated FROM holdout_scores JOIN f ON p + 0e0 = s
+"""
+
+
+def compare_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detector behind ``holdout_scores`` against the one behind ``log_scores``, on the rows both scored.
+
+    Each decides at its own best threshold; both thresholds and their weighted F1 are written as a small report.
+    """
+    new = read_table(spark, data_dir, "log_scores").select("row_id", F.col("p").alias("p_new"))
+    both = holdout_scores(spark, data_dir).withColumnRenamed("p", "p_saved").join(new, "row_id")
+    compared = output_dir(spark, data_dir, "compared-scores")
+    label = F.coalesce(F.col("spoofed") == 1, F.lit(False)).cast("int").alias("spoofed")
+    write_table(both.where(~F.isnan("p_saved") & ~F.isnan("p_new")).select("PRN", label, "p_saved", "p_new"), compared)
+    rows = spark.read.parquet(compared)
+    chosen = {name: ev.best_threshold_value(ev.threshold_sweep(rows.select("spoofed", F.col(name).alias("p")))) for name in ["p_saved", "p_new"]}
+    report = [(name.removeprefix("p_"), threshold, f1) for name, (threshold, f1) in chosen.items()]
+    write_table(spark.createDataFrame(report, "detector string, threshold double, weighted_f1 double").coalesce(1), output_dir(spark, data_dir, "compared-thresholds"))
+    return comparison.compare_detectors(rows, chosen["p_saved"][0], chosen["p_new"][0])
+
+
+def _threshold_sql(score: str) -> str:
+    return f"""(SELECT CASE WHEN round(f, 12) > 0 THEN t ELSE 0.5e0 END FROM (SELECT t, {_f1_sql()['weighted']} AS f FROM (
+        SELECT k, 0.01e0 + k * 0.01e0 AS t, count(*) FILTER (WHERE NOT y AND {score} < 0.01e0 + k * 0.01e0) AS tn,
+               count(*) FILTER (WHERE NOT y AND {score} >= 0.01e0 + k * 0.01e0) AS fp, count(*) FILTER (WHERE y AND {score} < 0.01e0 + k * 0.01e0) AS fn,
+               count(*) FILTER (WHERE y AND {score} >= 0.01e0 + k * 0.01e0) AS tp
+        FROM range(60) g(k), c GROUP BY k) ORDER BY round(f, 12) DESC, k LIMIT 1))"""
+
+
+def _auc_sql(score: str) -> str:
+    return f"(SELECT PRN, avg(CASE WHEN a.{score} > b.{score} THEN 1e0 WHEN a.{score} = b.{score} THEN 0.5e0 ELSE 0e0 END) AS auc FROM g a JOIN g b USING (PRN) WHERE a.y AND NOT b.y GROUP BY PRN)"
+
+
+COMPARE_DETECTORS_SQL = f"""
+WITH c AS (SELECT h.PRN, coalesce(h.spoofed = 1, false) AS y, h.p AS s, l.p AS n FROM holdout_scores h JOIN log_scores l USING (row_id)
+           WHERE NOT isnan(h.p) AND NOT isnan(l.p)),
+d AS (SELECT *, (s >= {_threshold_sql('s')}) = y AS s_right, (n >= {_threshold_sql('n')}) = y AS n_right FROM c),
+g AS (SELECT * FROM d WHERE PRN IS NOT NULL UNION ALL SELECT * REPLACE ('all rows' AS PRN) FROM d),
+t AS (SELECT PRN, count(*) AS rows, count(*) FILTER (WHERE y) AS spoofed, count(*) FILTER (WHERE s_right AND NOT n_right) AS only_saved,
+             count(*) FILTER (WHERE n_right AND NOT s_right) AS only_new FROM g GROUP BY PRN)
+SELECT nullif(PRN, 'all rows') AS PRN, rows, spoofed, x.auc AS auc_saved, z.auc AS auc_new, only_saved AS only_saved_right, only_new AS only_new_right
+FROM t LEFT JOIN {_auc_sql('s')} x USING (PRN) LEFT JOIN {_auc_sql('n')} z USING (PRN)
+"""
