@@ -21,9 +21,18 @@ from spoofscan.llm.tables import stored
 from spoofscan.llm.tokens import encoder
 
 PLACE_COLUMNS = ["length", "rank", "sequence", "sequences", "per_sequence", "offset"]
+# Documents whose pieces a task hands over together: token ids exist several times over while they leave Python.
+AT_ONCE = 500
 _PIECES = "part int, doc_id {id}, piece int, start long, length int, rank long, ids_crc32 long"
 
 
+def in_parts(batches: Iterator[pd.DataFrame], most: int = AT_ONCE) -> Iterator[pd.DataFrame]:
+    """The same rows in order, at most ``most`` at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), most):
+            yield batch[at : at + most]
+
+
 def tokenised_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, with_ids: bool = False) -> DataFrame:
     """Documents as token ids with ``end_id`` appended, cut into pieces only where longer than ``capacity``.
 
@@ -35,7 +44,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, part = encoder(tokenizer_path).encode, TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = np.append(encode(text).astype("<u4"), np.uint32(end_id))
