@@ -8,6 +8,7 @@ import tempfile
 
 from spoofscan.operators import features
 from spoofscan.sources.csv_logs import read_observation_csv
+from spoofscan.sources.tables import with_file_order_ids
 
 HEADER = "time,PRN,Carrier_Doppler_hz,Pseudorange_m,RX_time,TOW,Carrier_phase,EC,LC,PC,PIP,PQP,CN0,spoofed"
 
@@ -63,3 +64,16 @@ def test_numeric_satellite_ids_sort_as_numbers(spark):
     df = read_observation_csv(spark, folder, prn_type="bigint")
     ids = dense_order_ids(df, "PRN", ["RX_time", "row_id"], time_bucket(F.col("RX_time").cast("double"), 60.0))
     assert {r["PRN"]: r["Id"] for r in ids.collect()} == {2: 0, 10: 1}
+
+
+def test_numbering_rows_does_not_shuffle_them(spark, tmp_path):
+    path = str(tmp_path / "log")
+    spark.range(40).selectExpr("id AS x").repartition(3).write.option("header", True).csv(path)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = with_file_order_ids(spark.read.option("header", True).csv(path))
+        assert sorted(r["row_id"] for r in numbered.collect()) == list(range(40))
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)

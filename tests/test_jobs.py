@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same
-from spoofscan.operators.features import engineer_features
+from spoofscan.operators.features import engineer_features, engineer_features_in_order
 from spoofscan.plans import feature_queries as fq
 from spoofscan.plans import jobs
 from spoofscan.sources.tables import mark_version, newest_version
@@ -109,3 +109,17 @@ def test_version_without_a_complete_marker_is_ignored(spark, tmp_path):
     # A marker that a stopped job began but never finished.
     (tmp_path / "table" / "commits" / "version=4" / "_temporary").mkdir(parents=True)
     assert newest_version(spark, root) == 3
+
+
+def test_features_in_order_are_the_sorted_features(spark):
+    """Made-up rows of two satellites, one missing id and a literal '0', with repeated times."""
+    names = ["Carrier_Doppler_hz", "Pseudorange_m", "RX_time", "TOW", "Carrier_phase", "EC", "LC", "PC", "PIP", "PQP", "CN0"]
+    rows = [(i, i // 4, ["G2", "G10", None, "0"][i % 4], *[float((i * k) % 17 + 1) for k in range(3, 3 + len(names))], i % 2) for i in range(60)]
+    raw = spark.createDataFrame(rows, "row_id long, time long, PRN string, " + ", ".join(f"{n} double" for n in names) + ", spoofed int").repartition(5)
+    ordered = engineer_features_in_order(raw)
+    expected = jobs.sorted_for_writing(engineer_features(raw, keep_series=True))
+    assert ordered.columns == expected.columns
+    assert ordered.collect() == expected.collect()
+    # The sort moves measurements, not features derived from them.
+    plan = ordered._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("correlator_ratio") < plan.index("Sort [")
