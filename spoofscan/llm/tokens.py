@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from array import array
 from unicodedata import is_normalized
 
 import numpy as np
@@ -26,6 +27,7 @@ class TextEncoder:
     def __init__(self, path: str, max_words: int = 400_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.typecode = "H" if self.dtype.itemsize == 2 else "I"
         self.max_words = max_words
         self.known: dict[bytes, bytes] = {}
         self.old: dict[bytes, bytes] = {}
@@ -40,19 +42,28 @@ class TextEncoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _plain(self, word: bytes) -> list[int]:
-        return [token.id for token in self.tokenizer.model.tokenize(word.decode("latin-1").translate(_HIDDEN))]
+        """Ids of a word of letters; the bytes of ASCII letters are their own characters."""
+        seen = word.decode() if word.isascii() else word.decode("latin-1").translate(_HIDDEN)
+        return [token.id for token in self.tokenizer.model.tokenize(seen)]
+
+    @staticmethod
+    def _is_plain(word: bytes) -> bool:
+        """Whether a word is all small letters, each composed with its marks."""
+        if word.isascii():
+            return word.isalpha() and word.islower()
+        text = word.decode()
+        return text.isalpha() and text.islower() and is_normalized("NFC", text)
 
     def _learn(self, words: list[bytes]) -> None:
         others = []
         for word in words:
             # Letters and the full stop or comma after them are encoded apart.
             stem = word[:-1] if word[-1] in b".," else word
-            text = stem.decode()
-            if not (self.by_model and text.isalpha() and text.islower() and is_normalized("NFC", text)):
+            if not (self.by_model and self._is_plain(stem)):
                 others.append(word)
                 continue
             if stem not in self.known:
-                self.known[stem] = np.array(self._plain(stem), self.dtype).tobytes()
+                self.known[stem] = array(self.typecode, self._plain(stem)).tobytes()
             if stem is not word:
                 self.known[word] = self.known[stem] + self._mark(word[-1:])
         if not others:
@@ -83,7 +94,7 @@ class TextEncoder:
         if fold and not raw.isascii():
             # Marks are composed with letters before case is folded, and some only with small letters.
             words = [w.lower() if w.isascii() else w for w in words]
-        missing = [w for w in set(words) if w not in self.known]
+        missing = list(set(words).difference(self.known))
         if missing and len(self.known) + len(missing) > self.max_words // 2:
             self.old, self.known, missing = self.known, {}, list(set(words))
         if missing:
