@@ -49,7 +49,8 @@ def _rate(steps: list[np.ndarray]) -> Column:
             rate = np.maximum(0, rate - p @ step)
         return pd.Series(rate)
 
-    return rates("posterior")
+    # A filter on the rates would otherwise compute them a second time, in a Python worker of its own.
+    return rates.asNondeterministic()("posterior")
 
 
 def solve_rates(rows: DataFrame, targets: np.ndarray, tolerance: float, most_steps: int) -> list[np.ndarray]:

@@ -130,6 +130,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3, co
     def fingerprints(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
+    # Spark copies a function it may repeat into the join's null filter, where a second Python worker would read every text again.
+    fingerprints = fingerprints.asNondeterministic()
     marked = docs.select(carried(docs, columns), F.col("doc_id").alias("id"), fingerprints("text").alias("fingerprint"))
     # A second fingerprint of each text is cheaper than a stored copy of it.
     rows = marked if "text" in (columns or docs.columns) else stored(marked, "fingerprints")

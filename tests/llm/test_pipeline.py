@@ -30,6 +30,14 @@ def test_sequences_hold_a_bounded_number_of_documents(spark):
     assert max(Counter(r["sequence_id"] for r in rows).values()) == corpus_pipeline.MOST_DOCUMENTS
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_domains])
+def test_each_text_goes_through_python_once_in_the_final_plan(spark, data_root, stage):
+    """Each further pass would hold a Python worker of its own in every task."""
+    sf_dir = os.path.join(data_root, "sf0.001")
+    plan = stage(spark, corpus_pipeline.documents(spark, sf_dir), sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_stages_take_an_empty_table(spark, data_root):
     sf_dir = os.path.join(data_root, "sf0.001")
     docs = corpus_pipeline.documents(spark, sf_dir).limit(0)
