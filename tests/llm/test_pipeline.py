@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from spoofscan.llm import mixing, simhash
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
@@ -30,12 +31,14 @@ def test_sequences_hold_a_bounded_number_of_documents(spark):
     assert max(Counter(r["sequence_id"] for r in rows).values()) == corpus_pipeline.MOST_DOCUMENTS
 
 
-@pytest.mark.parametrize("stage", [corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_domains])
-def test_each_text_goes_through_python_once_in_the_final_plan(spark, data_root, stage):
+def test_each_text_goes_through_python_once_in_the_final_plan(spark):
     """Each further pass would hold a Python worker of its own in every task."""
-    sf_dir = os.path.join(data_root, "sf0.001")
-    plan = stage(spark, corpus_pipeline.documents(spark, sf_dir), sf_dir)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("ArrowEvalPython") == 1
+    docs = spark.createDataFrame([(i, f"made-up text number {i}") for i in range(20)], "doc_id long, text string")
+    labelled = docs.selectExpr("doc_id", "'a' as domain")
+    kept = simhash.one_per_group(simhash.near_duplicate_groups(docs))
+    mixed = mixing.mix_to_targets(docs, labelled, {"a": 1.0}).where("copies > 0").select("doc", "copies")
+    for result in (kept, mixed):
+        assert result._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
 
 
 def test_stages_take_an_empty_table(spark, data_root):
